@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from chartlake.schema import NULL_TOKENS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+TOKENS_SQL_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
 
 def _nulled(col: str) -> str:
-    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN {col} IN ({TOKENS_SQL_LIST}) THEN NULL ELSE {col} END"
 
 
 def _int(col: str) -> str:
