@@ -7,6 +7,8 @@ from chartlake.functions.cleaning import (
     missing_to_null,
     normalize_nulls,
     parse_date,
+    parse_day_text,
+    parse_int_text,
     partition_day,
     strict_casts,
     typed_projection,
@@ -20,6 +22,8 @@ __all__ = [
     "missing_to_null",
     "normalize_nulls",
     "parse_date",
+    "parse_day_text",
+    "parse_int_text",
     "partition_day",
     "song_label",
     "strict_casts",

@@ -42,33 +42,49 @@ def normalize_nulls(
     )
 
 
-def clean_nullable_int(c: str | Column, name: str = "value") -> Column:
-    """Read integer text (``12``, ``+12``, ``1100.0``) as a 64-bit integer.
+def parse_int_text(c: str | Column) -> Column:
+    """Integer text (``12``, ``+12``, ``1100.0``) as a 64-bit integer; NULL if not such text.
 
-    NULL stays NULL. Any other text (``12.5``, ``abc``, values beyond 64 bits)
-    fails the job. Canonical integers take a fast path without a regex.
+    Canonical integers take a fast path without a regex; values outside the
+    64-bit range give NULL.
     """
     c = _col(c)
     fast = c.try_cast("bigint")
     whole = F.regexp_extract(c, _INTEGER_TEXT, 1)
     slow = F.when(whole != "", whole.try_cast("bigint"))
-    value = F.when(fast.cast("string") == c, fast).otherwise(slow)
+    return F.when(fast.cast("string") == c, fast).otherwise(slow)
+
+
+def clean_nullable_int(c: str | Column, name: str = "value") -> Column:
+    """Read integer text as a 64-bit integer, failing the job on anything else.
+
+    NULL stays NULL. Text such as ``12.5``, ``abc`` or a value beyond 64 bits
+    raises an error naming the column and the value.
+    """
+    c = _col(c)
+    value = parse_int_text(c)
     return F.when(
         c.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit(f"not a 64-bit integer in {name}: "), c)),
     ).otherwise(value)
 
 
+def parse_day_text(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORMAT) -> Column:
+    """Day text as a DATE, trying each format in order; NULL if no format reads it."""
+    c = _col(c)
+    formats = [fmt] if isinstance(fmt, str) else list(fmt)
+    tries = [F.try_to_date(c, f) for f in formats]
+    return F.coalesce(*tries) if len(tries) > 1 else tries[0]
+
+
 def parse_date(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORMAT, name: str = "date") -> Column:
-    """Parse day text into a DATE, trying each format in order.
+    """Parse day text into a DATE, failing the job on text that is not a real day.
 
-    NULL stays NULL; text that is not a real calendar day in any of the
-    formats (``2021-02-30``, ``03/04/2021``) fails the job.
+    NULL stays NULL; ``2021-02-30`` or ``03/04/2021`` (for the default
+    ``yyyy-MM-dd``) raise an error naming the value.
     """
     c = _col(c)
-    formats = [fmt] if isinstance(fmt, str) else list(fmt)
-    tries = [F.try_to_date(c, f) for f in formats]
-    parsed = F.coalesce(*tries) if len(tries) > 1 else tries[0]
+    parsed = parse_day_text(c, fmt)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"not a valid day in {name}: "), c)),
