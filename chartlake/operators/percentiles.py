@@ -1,0 +1,54 @@
+"""Exact nearest-rank percentiles per group, without gathering a group in one task.
+
+The value at position ``ceil(q * n)`` of a group's ascending values is found
+by ranking every value: rows are range-partitioned and sorted by
+(group, value), so a large group spreads over many tasks; each row's
+position inside its task comes from ``monotonically_increasing_id``, and a
+small table of per-task, per-group counts turns that into the row's rank in
+its whole group. Only the rows at the wanted ranks are kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def nearest_rank(
+    df: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float], count_name: str = "n"
+) -> DataFrame:
+    """Per group: the count of non-NULL ``value`` and, per name in ``quantiles``,
+    the value at position ``ceil(q * n)`` (q = 1.0 gives the maximum)."""
+    base = df.select(*groups, value).where(F.col(value).isNotNull())
+    ordered = base.repartitionByRange(*groups, value).sortWithinPartitions(*groups, value)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    per_task = tagged.groupBy("_pid", *groups).agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_task = per_task.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).withColumn(
+        "_n", F.sum("_cnt").over(Window.partitionBy(*groups))
+    )
+    ranked = _null_safe_join(tagged, per_task, ["_pid", *groups]).withColumn(
+        "_rank", F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    )
+    targets = {name: F.ceil(F.lit(q) * F.col("_n")) for name, q in quantiles.items()}
+    wanted = None
+    for t in targets.values():
+        wanted = (F.col("_rank") == t) if wanted is None else wanted | (F.col("_rank") == t)
+    hits = ranked.where(wanted)
+    return hits.groupBy(*groups).agg(
+        F.first("_n").cast("bigint").alias(count_name),
+        *[F.max(F.when(F.col("_rank") == t, F.col(value))).alias(name) for name, t in targets.items()],
+    )

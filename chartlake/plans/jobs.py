@@ -216,3 +216,28 @@ def archive_ingest(
         remove_own_output(spark, scratch + "-status")
     staged = read_staged(spark, staging_dir, keep=("archive_id", "row_no"))
     return staged.withColumn("chart_date", partition_day("date"))
+
+
+def feed_upsert_job(spark: SparkSession, feed: DataFrame, database: str, fact_table: str = FACT_TABLE) -> DataFrame:
+    """Merge the chart feed into the fact table: each fed (day, region, chart) takes its current drop.
+
+    Fact rows of a triple the feed delivers are replaced by the rows of that
+    triple's current drop (one per distinct feed_id); all other rows stay,
+    repeats included. Only the day partitions the feed touches are read and
+    rewritten (dynamic partition overwrite); the merged days are checkpointed
+    first so the table is never read while it is being replaced. Applying
+    the same feed again gives the same table.
+    """
+    from chartlake.operators.feed import TRIPLE, clean_feed, current_feed_rows
+    from chartlake.sinks.writers import replace_day_partitions
+
+    use_utc(spark)
+    name = qualified(database, fact_table)
+    incoming = current_feed_rows(clean_feed(feed)).select(*spark.table(name).columns)
+    triples = incoming.select(*TRIPLE).distinct()
+    days = triples.select("chart_date").distinct()
+    existing = spark.table(name).join(days, "chart_date", "left_semi")
+    kept = existing.join(triples, list(TRIPLE), "left_anti")
+    merged = kept.unionByName(incoming).checkpoint(eager=True)
+    replace_day_partitions(merged, name)
+    return spark.table(name)

@@ -56,17 +56,12 @@ def region_clustered(df: DataFrame, day_col: str = "chart_date", cluster_col: st
 def day_partitioned_table(df: DataFrame, table: str, day_col: str = "chart_date") -> None:
     """Replace catalog table ``table`` with ``df``, partitioned by ``day_col``.
 
-    Rows with a NULL day go to Hive's default (NULL) partition. The whole
-    table is replaced (static overwrite), so no day of an earlier run survives.
+    Rows with a NULL day go to Hive's default (NULL) partition. Overwriting
+    with ``saveAsTable`` replaces the table as a whole, so no day of an
+    earlier run survives. (No overwrite-mode option is stored with the
+    table, so later day-level replacements follow the session setting.)
     """
-    (
-        region_clustered(df, day_col)
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(day_col)
-        .saveAsTable(table)
-    )
+    region_clustered(df, day_col).write.mode("overwrite").format("parquet").partitionBy(day_col).saveAsTable(table)
 
 
 def overwrite_table_sink(df: DataFrame, table: str) -> None:
@@ -78,12 +73,16 @@ def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date
     """Rewrite only the ``day_col`` partitions present in ``df``; other days stay as they are."""
     spark = df.sparkSession
     cols = spark.table(table).columns
-    (
-        region_clustered(df.select(*cols), day_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        region_clustered(df.select(*cols), day_col).write.mode("overwrite").insertInto(table)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def qualified(database: str, table: str) -> str:
