@@ -70,11 +70,21 @@ def clean_nullable_int(c: str | Column, name: str = "value") -> Column:
 
 
 def parse_day_text(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORMAT) -> Column:
-    """Day text as a DATE, trying each format in order; NULL if no format reads it."""
+    """Day text as a DATE, trying each format in order; NULL if no format reads it.
+
+    Canonical ``yyyy-MM-dd`` text takes a fast path: a plain cast, accepted
+    only when the day prints back as exactly the same text (so ``2021-1-5``
+    or ``2021-02-30`` never pass it). Anything else goes through the strict
+    pattern parsers.
+    """
     c = _col(c)
     formats = [fmt] if isinstance(fmt, str) else list(fmt)
     tries = [F.try_to_date(c, f) for f in formats]
-    return F.coalesce(*tries) if len(tries) > 1 else tries[0]
+    strict = F.coalesce(*tries) if len(tries) > 1 else tries[0]
+    if DEFAULT_DATE_FORMAT not in formats:
+        return strict
+    fast = c.try_cast("date")
+    return F.when(fast.cast("string") == c, fast).otherwise(strict)
 
 
 def parse_date(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORMAT, name: str = "date") -> Column:

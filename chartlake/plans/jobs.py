@@ -120,8 +120,9 @@ def load_job(
         raw = external.select(*CHART_FIELDS)
     else:
         raw = csv_scan(spark, staged_glob)
-    facts = clean_chart_rows(raw, date_format=STAGED_DATE_FORMATS)
-    return build_fact_table(spark, facts, database, fact_table, cleaned=True)
+    facts = clean_chart_rows(raw.hint("rebalance", "date"), date_format=STAGED_DATE_FORMATS)
+    day_partitioned_table(facts, qualified(database, fact_table), laid_out=True)
+    return spark.table(qualified(database, fact_table))
 
 
 def build_fact_table(
@@ -131,11 +132,19 @@ def build_fact_table(
     fact_table: str = FACT_TABLE,
     cleaned: bool = False,
 ) -> DataFrame:
-    """Write the typed fact table (partitioned by chart_date, clustered by region); return it."""
+    """Write the typed fact table (partitioned by chart_date, clustered by region); return it.
+
+    Raw rows are shuffled by their day text before cleaning: equal text
+    gives an equal day, so this is the day clustering the table needs, and
+    the cleaning then runs in parallel on the writing side of the exchange.
+    """
     use_utc(spark)
     ensure_database(spark, database)
-    facts = rows if cleaned else clean_chart_rows(rows)
-    day_partitioned_table(facts, qualified(database, fact_table))
+    if cleaned:
+        day_partitioned_table(rows, qualified(database, fact_table))
+    else:
+        facts = clean_chart_rows(rows.hint("rebalance", "date"))
+        day_partitioned_table(facts, qualified(database, fact_table), laid_out=True)
     return spark.table(qualified(database, fact_table))
 
 

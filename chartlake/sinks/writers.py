@@ -45,23 +45,28 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 def region_clustered(df: DataFrame, day_col: str = "chart_date", cluster_col: str = "region") -> DataFrame:
     """Lay rows out so each day's rows sit together, sorted by region inside.
 
-    Range partitioning on (day, region, url) keeps a day's rows in few
-    tasks and, through url, splits a hot day or region over several tasks
-    instead of sending it to one. Sorting within partitions by day first and
-    region second keeps the region order through the partitioned write.
+    Rows are hash-partitioned by day with a ``rebalance`` hint, so each day
+    is written by one task (one file per day) unless it grows past the
+    advisory partition size, in which case adaptive execution splits it over
+    several tasks; small partitions are merged. No sampling pass over the
+    input is needed. Sorting within partitions by day, then region keeps
+    each region's rows together in the files of a day.
     """
-    return df.repartitionByRange(day_col, cluster_col, "url").sortWithinPartitions(day_col, cluster_col)
+    return df.hint("rebalance", day_col).sortWithinPartitions(day_col, cluster_col)
 
 
-def day_partitioned_table(df: DataFrame, table: str, day_col: str = "chart_date") -> None:
+def day_partitioned_table(df: DataFrame, table: str, day_col: str = "chart_date", laid_out: bool = False) -> None:
     """Replace catalog table ``table`` with ``df``, partitioned by ``day_col``.
 
     Rows with a NULL day go to Hive's default (NULL) partition. Overwriting
     with ``saveAsTable`` replaces the table as a whole, so no day of an
     earlier run survives. (No overwrite-mode option is stored with the
     table, so later day-level replacements follow the session setting.)
+    ``laid_out`` says the rows are already partitioned by day, so only the
+    in-partition sort is added.
     """
-    region_clustered(df, day_col).write.mode("overwrite").format("parquet").partitionBy(day_col).saveAsTable(table)
+    laid = df.sortWithinPartitions(day_col, "region") if laid_out else region_clustered(df, day_col)
+    laid.write.mode("overwrite").format("parquet").partitionBy(day_col).saveAsTable(table)
 
 
 def overwrite_table_sink(df: DataFrame, table: str) -> None:
