@@ -111,15 +111,26 @@ def partition_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
-def strict_casts(date: str | Column, number: str | Column) -> tuple[Column, Column]:
-    """Cast a day to midnight UTC and a number to a 64-bit integer.
+def strict_casts(df: DataFrame, date: str = "date", number: str = "streams") -> DataFrame:
+    """Cast ``date`` to 00:00 UTC of its day and ``number`` to a 64-bit integer.
 
-    Floating input is rounded half away from zero before the cast, as a SQL
-    ``CAST(x AS INT64)`` does; string input must be exact integer text.
+    Integral input is cast exactly; floating or decimal input is rounded half
+    away from zero first (a bare cast would truncate 2.5 to 2); text must be
+    exact integer text (see ``clean_nullable_int``) and a day that is not
+    real fails the job.
     """
-    d = _col(date)
-    n = _col(number)
-    return day_start_utc(d.cast("date")), F.round(n.cast("double")).cast("bigint")
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    d = F.col(date)
+    day = parse_date(d, name=date) if kinds[date] == "string" else d.cast("date")
+    n = F.col(number)
+    kind = kinds[number]
+    if kind == "string":
+        num = clean_nullable_int(n, number)
+    elif kind in ("float", "double") or kind.startswith("decimal"):
+        num = F.round(n).cast("bigint")
+    else:
+        num = n.cast("bigint")
+    return df.withColumn(date, day_start_utc(day)).withColumn(number, num)
 
 
 def typed_projection(df: DataFrame, fields: Sequence[str] = CHART_FIELDS) -> DataFrame:

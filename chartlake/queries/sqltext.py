@@ -21,7 +21,8 @@ def _int(col: str) -> str:
     return f"CAST(regexp_extract({_nulled(col)}, '^([+-]?[0-9]+)(\\.0+)?$', 1) AS BIGINT)"
 
 
-def _day(col: str) -> str:
+def day_sql(col: str) -> str:
+    """DuckDB expression: the cleaned day of a raw text column."""
     return f"CAST(strptime({_nulled(col)}, '%Y-%m-%d') AS DATE)"
 
 
@@ -31,14 +32,14 @@ def cleaned_select(source: str, extra: str = "") -> str:
     return f"""SELECT {lead}
   {_nulled('title')} AS title,
   {_int('rank')} AS rank,
-  CAST({_day('date')} AS TIMESTAMP) AS date,
+  CAST({day_sql('date')} AS TIMESTAMP) AS date,
   {_nulled('artist')} AS artist,
   {_nulled('url')} AS url,
   {_nulled('region')} AS region,
   {_nulled('chart')} AS chart,
   {_nulled('trend')} AS trend,
   {_int('streams')} AS streams,
-  {_day('date')} AS chart_date
+  {day_sql('date')} AS chart_date
 FROM {source}"""
 
 
