@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.topk import top_k_per_group
 from chartlake.schema import CHART_LENGTHS, GLOBAL_REGION, TOP200, VIRAL50
 
 
@@ -208,8 +209,7 @@ def _top_streams(rows: DataFrame, period: Column, period_name: str, k: int, valu
     sums = base.groupBy(period.alias(period_name), "region", "url").agg(
         F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias(value_name)
     )
-    w = Window.partitionBy(period_name, "region").orderBy(F.desc(value_name))
-    return sums.withColumn("position", F.rank().over(w).cast("bigint")).where(F.col("position") <= k)
+    return top_k_per_group(sums, [period_name, "region"], value_name, k, item=["url"])
 
 
 def weekly_top_tracks(rows: DataFrame, k: int = 10, chart: str = TOP200) -> DataFrame:
@@ -235,12 +235,8 @@ def chart_points_ranking(rows: DataFrame, k: int = 20, chart: str = TOP200) -> D
     points = base.groupBy(F.year("chart_date").alias("year"), "region", "artist").agg(
         F.sum(F.lit(length + 1) - F.col("rank")).cast("bigint").alias("points")
     )
-    w = Window.partitionBy("year", "region").orderBy(F.desc("points"))
-    return (
-        points.withColumn("position", F.rank().over(w).cast("bigint"))
-        .where(F.col("position") <= k)
-        .select("year", "region", "artist", "points", "position")
-    )
+    ranked = top_k_per_group(points, ["year", "region"], "points", k, item=["artist"])
+    return ranked.select("year", "region", "artist", "points", "position")
 
 
 def _day_ranks(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.labels import song_label
 from chartlake.operators.filters import filter_global_number_ones, filter_number_ones
+from chartlake.operators.topk import top_k_per_group
 from chartlake.schema import GLOBAL_REGION, TOP200
 
 
@@ -82,17 +83,16 @@ def top_leaders(
 
     ``position`` is 1 plus the number of rows of the group with a strictly
     larger count (``rank()``), so rows tied at the boundary all stay when
-    ``with_ties``; otherwise exactly ``k`` rows by ``row_number()`` with the
-    other columns as tie-breakers. With no ``per`` columns this is a global
-    top-k. The window is partitioned by the group columns, so each group is
-    ranked in its own task after one shuffle of the (small) report.
+    ``with_ties`` (ranked in two stages, see ``top_k_per_group``); otherwise
+    exactly ``k`` rows by ``row_number()`` with the other columns as
+    tie-breakers. With no ``per`` columns this is a global top-k.
     """
-    order: list[Column] = [F.desc("top_count")]
-    if not with_ties:
-        order += [F.asc_nulls_last(c) for c in report.columns if c not in ("top_count", *per)]
+    others = [c for c in report.columns if c not in ("top_count", *per)]
+    if with_ties:
+        return top_k_per_group(report, list(per), "top_count", k, item=others, position=position_col)
+    order: list[Column] = [F.desc("top_count")] + [F.asc_nulls_last(c) for c in others]
     w = Window.partitionBy(*per).orderBy(*order) if per else Window.orderBy(*order)
-    fn = F.rank() if with_ties else F.row_number()
-    return report.withColumn(position_col, fn.over(w).cast("bigint")).where(F.col(position_col) <= k)
+    return report.withColumn(position_col, F.row_number().over(w).cast("bigint")).where(F.col(position_col) <= k)
 
 
 def all_region_totals(report: DataFrame, keys: Sequence[str], include_global: bool = True) -> DataFrame:

@@ -26,3 +26,23 @@ def test_reports_are_sorted_by_count(spark, data_root):
     rows = Q.regional_top_songs(spark, f"{data_root}/sf0.01").collect()
     counts = [r.top_count for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_top_k_matches_single_window_on_skewed_groups(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from chartlake.operators.topk import top_k_per_group
+
+    rnd = random.Random(3)
+    # Made-up scores: one group with most items and many tied values.
+    rows = [("hot", f"i{i}", rnd.randint(0, 40)) for i in range(3000)]
+    rows += [("cold", f"j{i}", rnd.randint(0, 5)) for i in range(7)] + [(None, "n1", 1), (None, "n2", 1)]
+    df = spark.createDataFrame(rows, "g string, item string, v int")
+    got = top_k_per_group(df, ["g"], "v", 10, item=["item"], spread=16)
+    want = df.withColumn("position", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))).cast("bigint")).where(
+        "position <= 10"
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
