@@ -135,8 +135,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, doubling
             .agg(F.sum(F.col("l.v") * F.col("r.v")).alias("v"))
             .checkpoint(eager=True)
         )
-    total = F.sum("x").over(Window.partitionBy())
-    return x.select(F.col("node").alias("region"), (F.col("x") / total).alias("score"))
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").alias("region"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def region_trendsetter_rank(rows: DataFrame, damping: float = 0.85, chart: str = TOP200) -> DataFrame:

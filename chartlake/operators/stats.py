@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.history import month_start
@@ -87,12 +87,14 @@ def frequent_items(values: DataFrame, column: str, error: float) -> DataFrame:
     """
     capacity = int(math.ceil(1.0 / error))
     summaries = values.select(F.col(column).alias("item")).mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("weight").cast("bigint").alias("weight"))
-    total = F.max(F.when(F.col("is_total"), F.col("weight"))).over(Window.partitionBy())
-    return (
-        merged.withColumn("total", total)
-        .where(~F.col("is_total"))
-        .select("item", F.col("weight").alias("approx_count"), "total")
+    merged = (
+        summaries.groupBy("is_total", "item")
+        .agg(F.sum("weight").cast("bigint").alias("weight"))
+        .checkpoint(eager=True)
+    )
+    total = merged.where(F.col("is_total")).agg(F.sum("weight")).first()[0] or 0
+    return merged.where(~F.col("is_total")).select(
+        "item", F.col("weight").alias("approx_count"), F.lit(total).cast("bigint").alias("total")
     )
 
 
