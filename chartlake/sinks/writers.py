@@ -42,6 +42,23 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where a table's files live: a folder named after it inside its database's folder.
+
+    Tables are saved at an explicit location (as external tables) so that a
+    new session, whose catalog may not list a table saved by an earlier one,
+    can still replace it instead of refusing a non-empty managed location.
+    """
+    parts = [p.strip("`") for p in table.split("`.`")] if "`.`" in table else table.split(".")
+    database = parts[0] if len(parts) == 2 else spark.catalog.currentDatabase()
+    name = parts[-1].strip("`")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
+def _save_table(writer, spark: SparkSession, table: str) -> None:
+    writer.option("path", table_location(spark, table)).saveAsTable(table)
+
+
 def region_clustered(df: DataFrame, day_col: str = "chart_date", cluster_col: str = "region") -> DataFrame:
     """Lay rows out so each day's rows sit together, sorted by region inside.
 
@@ -66,12 +83,12 @@ def day_partitioned_table(df: DataFrame, table: str, day_col: str = "chart_date"
     in-partition sort is added.
     """
     laid = df.sortWithinPartitions(day_col, "region") if laid_out else region_clustered(df, day_col)
-    laid.write.mode("overwrite").format("parquet").partitionBy(day_col).saveAsTable(table)
+    _save_table(laid.write.mode("overwrite").format("parquet").partitionBy(day_col), df.sparkSession, table)
 
 
 def overwrite_table_sink(df: DataFrame, table: str) -> None:
     """Replace catalog table ``table`` with ``df`` (Parquet); reruns never append."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    _save_table(df.write.mode("overwrite").format("parquet"), df.sparkSession, table)
 
 
 def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date") -> None:
