@@ -215,3 +215,38 @@ def test_cleaning_reads_exact_integers_and_tokens(spark):
     )
     got = [r[0] for r in raw.select(clean_nullable_int(missing_to_null("v"))).collect()]
     assert got == [9007199254740993, 1100, 7, -3, None, None, None, 7]
+
+
+def test_restart_after_a_crash_leaves_what_one_clean_run_would(spark, tmp_dir):
+    from chartlake.sinks.writers import table_location
+
+    _zip(f"{tmp_dir}/landing", "charts.zip", {"charts.csv": GOLDEN_CSV})
+    clean = _reports(full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/clean-staged", "clean_run"))
+    clean_facts = sorted(map(repr, spark.table("clean_run.fact_chart_entries").collect()))
+
+    class Stop(RuntimeError):
+        pass
+
+    def stop_at_report(stage):
+        if stage == "report":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "crashed", on_stage=stop_at_report)
+    # Leftovers a crash mid-write could leave: a half-written chunk, a stray
+    # fact file and Spark's temporary folder (made-up content).
+    with open(f"{tmp_dir}/staged/part-99999-partial.csv", "w", encoding="utf-8") as f:
+        f.write(GOLDEN_CSV.splitlines()[0] + "\nStale,1,2021-01-01,Old,u/0,Global,top200,new,1\n")
+    facts_dir = table_location(spark, "crashed.fact_chart_entries").removeprefix("file:")
+    os.makedirs(f"{facts_dir}/_temporary/0", exist_ok=True)
+    os.makedirs(f"{facts_dir}/chart_date=1999-01-01", exist_ok=True)
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    stray = spark.table("crashed.fact_chart_entries").limit(2).drop("chart_date").toArrow()
+    pq.write_table(pa.table(stray), f"{facts_dir}/chart_date=1999-01-01/part-stray.parquet")
+
+    restarted = _reports(full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "crashed"))
+    assert restarted == clean
+    assert sorted(map(repr, spark.table("crashed.fact_chart_entries").collect())) == clean_facts
+    assert read_staged(spark, f"{tmp_dir}/staged").count() == 16
