@@ -21,6 +21,7 @@ FEED_FILE = "chart_feed.parquet"
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
+    S.use_disk_state(spark)
     return S.feed_stream(spark, data_dir, FEED_FILE)
 
 

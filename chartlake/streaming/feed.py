@@ -56,6 +56,21 @@ def feed_stream(
     return reader.parquet(feed_dir)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a provider.
+
+    The deduplication state holds every feed id seen, so it grows with the
+    feed; RocksDB keeps it off the executors' heaps.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _clean(stream: DataFrame) -> DataFrame:
     return clean_chart_rows(stream, keep=FEED_KEYS)
 
