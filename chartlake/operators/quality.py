@@ -73,13 +73,27 @@ def _day_ranks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("region", "chart", "url", "chart_date").agg(F.min("rank").alias("day_rank"))
 
 
+_REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times (``count`` dropped), generated in chunks so no array grows unbounded."""
+    chunk = F.explode(F.sequence(F.lit(0), ((F.col(count) - 1) / _REPEAT_CHUNK).cast("bigint")))
+    size = F.least(F.lit(_REPEAT_CHUNK).cast("bigint"), F.col(count) - F.col("_chunk") * _REPEAT_CHUNK)
+    return (
+        df.withColumn("_chunk", chunk)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+        .drop("_chunk", "_copy", count)
+    )
+
+
 def trend_consistency_check(rows: DataFrame) -> DataFrame:
     """Rows whose trend label disagrees with the track's best rank on the previous day.
 
-    Each row is joined to the previous day's best rank of the same region,
-    chart and url. The previous-day table is pre-aggregated, and the join is
-    a left outer join whose large side adaptive execution can split when one
-    key is hot.
+    Identical checked rows are counted first (repeats collapse map-side),
+    so one scan feeds everything. Per (region, chart, url), a window ranging
+    over the previous day number gives the previous day's best rank; flagged
+    rows are then repeated as often as they occurred.
     """
     checked = rows.where(
         F.col("chart").isin(TOP200, VIRAL50)
@@ -88,21 +102,25 @@ def trend_consistency_check(rows: DataFrame) -> DataFrame:
         & F.col("url").isNotNull()
         & F.col("rank").isNotNull()
     ).select("chart_date", "region", "chart", "rank", "url", "trend")
-    prev = _day_ranks(checked).select(
-        "region", "chart", "url", F.date_add("chart_date", 1).alias("chart_date"), F.col("day_rank").alias("prev_rank")
+    counted = checked.groupBy("chart_date", "region", "chart", "rank", "url", "trend").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    joined = checked.join(prev, ["region", "chart", "url", "chart_date"], "left")
+    previous_day = (
+        Window.partitionBy("region", "chart", "url").orderBy(F.unix_date("chart_date")).rangeBetween(-1, -1)
+    )
+    with_prev = counted.withColumn("prev_rank", F.min("rank").over(previous_day))
     expected = (
         F.when(F.col("prev_rank").isNull(), "NEW_ENTRY")
         .when(F.col("rank") < F.col("prev_rank"), "MOVE_UP")
         .when(F.col("rank") > F.col("prev_rank"), "MOVE_DOWN")
         .otherwise("SAME_POSITION")
     )
-    return (
-        joined.withColumn("expected_trend", expected)
+    flagged = (
+        with_prev.withColumn("expected_trend", expected)
         .where(~F.col("trend").eqNullSafe(F.col("expected_trend")))
-        .select("chart_date", "region", "chart", "rank", "url", "trend", "expected_trend")
+        .select("chart_date", "region", "chart", "rank", "url", "trend", "expected_trend", "_n")
     )
+    return repeat_rows(flagged, "_n")
 
 
 def rank_streams_inversions(rows: DataFrame, chart: str = TOP200) -> DataFrame:

@@ -1,7 +1,6 @@
 """End-to-end and edge-case tests of the jobs on small made-up inputs."""
 
 import glob
-import io
 import os
 import zipfile
 from collections import Counter

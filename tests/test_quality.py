@@ -21,3 +21,11 @@ def test_quality_query_matches_sql(spark, data_root, sf, name):
     data_dir = f"{data_root}/{sf}"
     df = getattr(Q, name)(spark, data_dir)
     assert_same_multiset(df, getattr(Q, name.upper() + "_SQL"), data_dir)
+
+
+def test_repeat_rows_expands_counts_across_chunks(spark):
+    from chartlake.operators.quality import repeat_rows
+
+    df = spark.createDataFrame([("a", 3), ("b", 250_001), ("c", 1)], "k string, n bigint")
+    got = {r.k: r["count"] for r in repeat_rows(df, "n").groupBy("k").count().collect()}
+    assert got == {"a": 3, "b": 250_001, "c": 1}
