@@ -8,32 +8,49 @@ from chartlake.operators import reports as R
 from chartlake.queries.sqltext import with_cleaned
 from chartlake.schema import GLOBAL_REGION, TOP200
 from chartlake.session import use_utc
+from chartlake.sinks.writers import ensure_database, overwrite_table_sink, qualified
 from chartlake.sources.tables import chart_rows
 
 
+# Database the single reports are saved to.
+DATABASE = "chartlake_reports"
+
+
 def _number_one_rows(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
     use_utc(spark)
     return chart_rows(spark, data_dir, charts=[TOP200], regions=[region] if region else None)
 
 
+def _saved(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Save ``report`` as ``DATABASE.name`` (replacing it) and return the saved rows, highest count first."""
+    ensure_database(spark, DATABASE)
+    table = qualified(DATABASE, name)
+    overwrite_table_sink(report, table)
+    return R.order_by_top_count(spark.table(table))
+
+
 def global_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track was number one on the Global top200 chart."""
-    return R.global_top_songs(_number_one_rows(spark, data_dir, GLOBAL_REGION))
+    """How often each track was number one on the Global top200 chart; saved as a table."""
+    report = R.global_top_songs(_number_one_rows(spark, data_dir, GLOBAL_REGION), ordered=False)
+    return _saved(spark, report, "global_top_songs")
 
 
 def global_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each artist credit held number one on the Global top200 chart."""
-    return R.global_top_artists(_number_one_rows(spark, data_dir, GLOBAL_REGION))
+    """How often each artist credit held number one on the Global top200 chart; saved as a table."""
+    report = R.global_top_artists(_number_one_rows(spark, data_dir, GLOBAL_REGION), ordered=False)
+    return _saved(spark, report, "global_top_artists")
 
 
 def regional_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track was number one in each region, Global included."""
-    return R.regional_top_songs(_number_one_rows(spark, data_dir))
+    """How often each track was number one in each region, Global included; saved as a table."""
+    report = R.regional_top_songs(_number_one_rows(spark, data_dir), ordered=False)
+    return _saved(spark, report, "regional_top_songs")
 
 
 def regional_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each artist credit held number one in each region, Global included."""
-    return R.regional_top_artists(_number_one_rows(spark, data_dir))
+    """How often each artist credit held number one in each region, Global included; saved as a table."""
+    report = R.regional_top_artists(_number_one_rows(spark, data_dir), ordered=False)
+    return _saved(spark, report, "regional_top_artists")
 
 
 def song_totals_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from chartlake.operators import reports as R
 from chartlake.queries import history, quality, reports, stats
+from chartlake.sources.tables import chart_rows
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -14,10 +16,10 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "query,pushed",
     [
-        (reports.global_top_songs, ["EqualTo(chart,top200)", "EqualTo(region,Global)"]),
-        (reports.global_top_artists, ["EqualTo(chart,top200)", "EqualTo(region,Global)"]),
-        (reports.regional_top_songs, ["EqualTo(chart,top200)"]),
-        (reports.regional_top_artists, ["EqualTo(chart,top200)"]),
+        (lambda s, d: R.global_top_songs(chart_rows(s, d, ["top200"], ["Global"])), ["EqualTo(chart,top200)", "EqualTo(region,Global)"]),
+        (lambda s, d: R.global_top_artists(chart_rows(s, d, ["top200"], ["Global"])), ["EqualTo(chart,top200)", "EqualTo(region,Global)"]),
+        (lambda s, d: R.regional_top_songs(chart_rows(s, d, ["top200"])), ["EqualTo(chart,top200)"]),
+        (lambda s, d: R.regional_top_artists(chart_rows(s, d, ["top200"])), ["EqualTo(chart,top200)"]),
         (history.weekly_top_tracks, ["EqualTo(chart,top200)"]),
         (history.chart_turnover, ["In(chart, [top200,viral50])"]),
     ],
@@ -30,7 +32,7 @@ def test_chart_filters_reach_the_scan(spark, data_root, query, pushed):
 
 
 def test_reports_read_only_the_columns_they_use(spark, data_root):
-    plan = _plan(reports.global_top_artists(spark, f"{data_root}/sf0.001"))
+    plan = _plan(R.global_top_artists(chart_rows(spark, f"{data_root}/sf0.001", ["top200"], ["Global"])))
     schema = plan.split("ReadSchema: ")[1].split(">")[0]
     assert "artist" in schema and "streams" not in schema and "title" not in schema and "trend" not in schema
 
@@ -38,8 +40,8 @@ def test_reports_read_only_the_columns_they_use(spark, data_root):
 @pytest.mark.parametrize(
     "query",
     [
-        reports.global_top_songs,
         reports.top_songs_per_region,
+        reports.song_totals_all_regions,
         history.track_chart_summary,
         history.global_regional_overlap,
         quality.trend_consistency_check,

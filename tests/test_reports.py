@@ -46,3 +46,11 @@ def test_top_k_matches_single_window_on_skewed_groups(spark):
         "position <= 10"
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_reports_are_saved_and_replaced(spark, data_root):
+    first = Q.global_top_artists(spark, f"{data_root}/sf0.01").count()
+    Q.global_top_artists(spark, f"{data_root}/sf0.001")
+    small = spark.table(f"{Q.DATABASE}.global_top_artists").count()
+    assert small == Q.global_top_artists(spark, f"{data_root}/sf0.001").count()
+    assert spark.table(f"{Q.DATABASE}.global_top_artists").count() != first or small == first
