@@ -178,7 +178,8 @@ def _merge_current(spark: SparkSession, updates: DataFrame, table_path: str) ->
         merged = new_rows.dropDuplicates(["feed_id"])
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("chart_date")
+        merged.hint("rebalance", "chart_date")
+        .sortWithinPartitions("chart_date", "region")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("chart_date")
