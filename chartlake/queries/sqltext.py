@@ -49,7 +49,7 @@ CLEANED_ENTRIES_SQL = cleaned_select("chart_entries")
 # Feed rows cleaned the same way, one row per distinct feed_id.
 CLEANED_FEED_SQL = cleaned_select(
     "(SELECT * FROM chart_feed QUALIFY row_number() OVER (PARTITION BY feed_id) = 1)",
-    "feed_id, drop_id, received_at",
+    "feed_id, drop_id, CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at",
 )
 
 

@@ -165,5 +165,6 @@ cur AS (SELECT chart_date, region, chart, arg_max(drop_id, (received_at, drop_id
   FROM (SELECT DISTINCT drop_id, chart_date, region, chart, received_at FROM k) GROUP BY ALL)
 SELECT chart_date, region, CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams, count(*) AS rows
 FROM k WHERE chart = 'top200' AND drop_id IN (SELECT drop_id FROM cur) GROUP BY chart_date, region"""
-HOURLY_FEED_VOLUME_SQL = """SELECT date_trunc('hour', received_at) AS window_start, count(DISTINCT feed_id) AS rows,
+HOURLY_FEED_VOLUME_SQL = """SELECT date_trunc('hour', CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS window_start,
+  count(DISTINCT feed_id) AS rows,
   count(DISTINCT drop_id) AS drops, count(DISTINCT region) AS regions FROM chart_feed GROUP BY 1"""
