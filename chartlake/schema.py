@@ -56,5 +56,4 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-STAGED_FIELDS = CHART_FIELDS
 FACT_FIELDS = tuple(f.name for f in FACT_SCHEMA.fields)

@@ -8,7 +8,6 @@ atomic, so jobs validate their input before they replace anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # CSV dialect of staged chunks: header row, '"' quoting with doubled quotes,
 # no trimming of edge spaces, NULL as an empty field.
@@ -109,11 +108,3 @@ def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
-
-
-def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    return spark.table(qualified(database, table))
-
-
-def with_null_day_last(df: DataFrame, day_col: str = "chart_date") -> DataFrame:
-    return df.orderBy(F.asc_nulls_last(day_col))
