@@ -134,10 +134,9 @@ def streaming_daily_region_streams(spark: SparkSession, data_dir: str) -> DataFr
 
 def hourly_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows, drops and regions received per hour (one-hour tumbling windows)."""
-    use_utc(spark)
-    rows = scratch_path(spark, "feed-rows")
-    S.ingest_feed(_stream(spark, data_dir), rows, scratch_path(spark, "feed-rows-checkpoint"))
-    return S.hourly_volume(spark.read.parquet(rows))
+    partials, hourly = scratch_path(spark, "hourly-partials"), scratch_path(spark, "hourly")
+    S.hourly_volume_stream(_stream(spark, data_dir), partials, hourly, scratch_path(spark, "hourly-checkpoint"))
+    return spark.read.parquet(hourly).select("window_start", "rows", "drops", "regions")
 
 
 # Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).

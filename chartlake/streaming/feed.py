@@ -268,15 +268,54 @@ def arrived_within(days_after_close: int) -> Callable[[DataFrame], DataFrame]:
     return keep
 
 
-def hourly_volume(rows: DataFrame) -> DataFrame:
-    """Distinct rows, drops and regions per one-hour tumbling window of ``received_at``.
-
-    Distinct counts are two-level aggregations: first per (hour, drop,
-    region), then per hour, so map-side aggregation shrinks each step.
+def hourly_volume_stream(
+    stream: DataFrame, partials_path: str, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> None:
+    """Maintain rows, drops and regions per one-hour tumbling window of ``received_at``.
+
+    Copies are dropped by ``dropDuplicates`` on ``feed_id`` (state store).
+    Each micro-batch is reduced to row counts per (window, drop, region) and
+    stored under its batch id, so a replayed batch overwrites its own partial
+    result instead of adding it twice. The hourly table is then recomputed for
+    the windows the batch touched, from the partials of those windows, and the
+    other windows are kept.
     """
-    hour = F.window("received_at", "1 hour").start.alias("window_start")
-    per_drop = rows.groupBy(hour, "drop_id", "region").agg(F.count(F.lit(1)).alias("_n"))
-    per_region = per_drop.groupBy("window_start", "region").agg(
+    spark = stream.sparkSession
+    deduped = stream.dropDuplicates(["feed_id"]).select(
+        "feed_id", "drop_id", "region", F.window("received_at", "1 hour").start.alias("window_start")
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partial = (
+            batch.groupBy("window_start", "drop_id", "region")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .checkpoint(eager=True)
+        )
+        hours = [r["window_start"] for r in partial.select("window_start").distinct().collect()]
+        if not hours:
+            return
+        (
+            partial.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(partials_path)
+        )
+        touched = spark.read.parquet(partials_path).where(F.col("window_start").isin(hours))
+        fresh = hourly_from_partials(touched)
+        if path_exists(spark, table_path):
+            kept = spark.read.parquet(table_path).where(~F.col("window_start").isin(hours))
+            fresh = kept.unionByName(fresh)
+        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+
+    writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    _run(writer, trigger)
+
+
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    """Hourly totals from per-batch (window, drop, region) row counts."""
+    per_pair = partials.groupBy("window_start", "drop_id", "region").agg(F.sum("n").alias("_n"))
+    per_region = per_pair.groupBy("window_start", "region").agg(
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_drops")
     )
     return per_region.groupBy("window_start").agg(

@@ -88,3 +88,12 @@ def test_daily_streams_across_batches(spark, data_root, tmp_dir):
     )
     got = spark.read.parquet(totals).select("chart_date", "region", "total_streams", "rows")
     assert_same_multiset(got, Q.STREAMING_DAILY_REGION_STREAMS_SQL, data_dir)
+
+
+def test_hourly_volume_across_batches_and_restart(spark, data_root, tmp_dir):
+    data_dir = f"{data_root}/odd"
+    parts = _split_feed(data_dir, 5)
+    partials, table, ckpt = f"{tmp_dir}/partials", f"{tmp_dir}/hourly", f"{tmp_dir}/ckpt"
+    _run_in_two_halves(spark, parts, lambda stream: S.hourly_volume_stream(stream, partials, table, ckpt))
+    got = spark.read.parquet(table).select("window_start", "rows", "drops", "regions")
+    assert_same_multiset(got, Q.HOURLY_FEED_VOLUME_SQL, data_dir)
