@@ -1,6 +1,6 @@
 """Structured Streaming over the chart feed.
 
-The feed arrives as files of delivered rows. Two kinds of stream run over it:
+The feed arrives as files of delivered rows. These streams run over it:
 
 ``ingest_feed``
     Drops redelivered copies (``dropDuplicates`` on ``feed_id``, kept in the
@@ -22,7 +22,12 @@ The feed arrives as files of delivered rows. Two kinds of stream run over it:
     alerts, daily totals) are refreshed for the touched days in the same
     sink call.
 
-Both streams run with ``trigger(availableNow=True)`` by default: they
+``hourly_volume_stream``
+    Counts rows, drops and regions per one-hour tumbling window of arrival
+    time: each de-duplicated micro-batch is reduced to per-window partial
+    counts stored under its batch id, and the touched windows are refreshed.
+
+The streams run with ``trigger(availableNow=True)`` by default: they
 process everything delivered so far in bounded micro-batches and stop; run
 them on a schedule, or pass another trigger to keep them running.
 """
