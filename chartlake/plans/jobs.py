@@ -8,8 +8,9 @@
 - ``archive_ingest`` checks uploaded archives, quarantines the rejected ones
   with their reason and stages the rows of the accepted ones.
 
-Each job validates before it replaces anything, and every write replaces
-its target as a whole, so a rerun after a failure starts from a clean slate.
+Ingest validates every archive and value before it replaces the staged
+files; every write replaces its target as a whole, so a rerun after a
+failure starts from a clean slate.
 """
 
 from __future__ import annotations
