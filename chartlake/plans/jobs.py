@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.cleaning import clean_chart_rows, partition_day
 from chartlake.operators import reports as R
+from chartlake.operators.feed import TRIPLE, clean_feed, current_feed_rows
 from chartlake.plans.storage import remove_own_output
 from chartlake.schema import CHART_FIELDS, GLOBAL_REGION, TOP200
 from chartlake.session import scratch_path, use_utc
@@ -29,6 +30,7 @@ from chartlake.sinks.writers import (
     ensure_database,
     overwrite_table_sink,
     qualified,
+    replace_day_partitions,
 )
 from chartlake.sources.archives import parse_archive_table, validate_parsed, zipped_csv_scan
 from chartlake.sources.csv import csv_headers, csv_scan, external_csv_table
@@ -238,9 +240,6 @@ def feed_upsert_job(spark: SparkSession, feed: DataFrame, database: str, fact_ta
     first so the table is never read while it is being replaced. Applying
     the same feed again gives the same table.
     """
-    from chartlake.operators.feed import TRIPLE, clean_feed, current_feed_rows
-    from chartlake.sinks.writers import replace_day_partitions
-
     use_utc(spark)
     name = qualified(database, fact_table)
     incoming = current_feed_rows(clean_feed(feed)).select(*spark.table(name).columns)
