@@ -249,3 +249,36 @@ def test_restart_after_a_crash_leaves_what_one_clean_run_would(spark, tmp_dir):
     assert restarted == clean
     assert sorted(map(repr, spark.table("crashed.fact_chart_entries").collect())) == clean_facts
     assert read_staged(spark, f"{tmp_dir}/staged").count() == 16
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_csv_files_with_different_headers_bind_by_name(spark, tmp_dir):
+    header = GOLDEN_CSV.splitlines()[0]
+    _write(f"{tmp_dir}/in/a.csv", header + "\nAlpha,1,2021-01-01,Ana,u/1,Global,top200,new,5\n")
+    _write(
+        f"{tmp_dir}/in/b.csv",
+        "streams,trend,chart,region,url,artist,date,rank,title\n6,up,top200,Brazil,u/2,Bo,2021-01-02,2,Beta\n",
+    )
+    _write(f"{tmp_dir}/in/c.csv", "," + header + "\n0,Gamma,3,2021-01-03,Cy,u/3,Japan,viral50,new,\n")
+    rows = {r.title: r for r in csv_scan(spark, f"{tmp_dir}/in").collect()}
+    assert rows["Beta"].streams == "6" and rows["Beta"].region == "Brazil" and rows["Beta"].rank == "2"
+    assert rows["Gamma"].chart == "viral50" and rows["Gamma"].streams is None
+    assert rows["Alpha"].url == "u/1"
+
+
+def test_external_table_sees_new_files_and_ignores_others(spark, tmp_dir):
+    from chartlake.sources.csv import external_csv_table
+
+    header = GOLDEN_CSV.splitlines()[0]
+    _write(f"{tmp_dir}/staged/a.csv", header + "\nAlpha,1,2021-01-01,Ana,u/1,Global,top200,new,5\n")
+    _write(f"{tmp_dir}/staged/notes.txt", header + "\nStray,1,2021-01-01,X,u/9,Global,top200,new,5\n")
+    glob_path = f"{tmp_dir}/staged/*.csv"
+    assert [r.title for r in external_csv_table(spark, "ext", "staged", glob_path).collect()] == ["Alpha"]
+    _write(f"{tmp_dir}/staged/b.csv", header + "\nBeta,1,2021-01-02,Bo,u/2,Global,top200,new,6\n")
+    titles = sorted(r.title for r in external_csv_table(spark, "ext", "staged", glob_path).collect())
+    assert titles == ["Alpha", "Beta"]
