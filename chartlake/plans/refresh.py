@@ -10,25 +10,85 @@ runs only after the previous one succeeded, so:
 - a failed ingest leaves the staged files, the fact table and the reports
   as they were;
 - a run stopped at any point and started again with the same input ends
-  with exactly the tables one uninterrupted run would leave, since the
-  restarted run rewrites every stage from the beginning;
+  with exactly the tables one uninterrupted run would leave: the restarted
+  run rewrites every stage from the beginning, or, with a run log and
+  ``resume``, from the first stage the stopped run had not completed;
 - a rerun on a smaller input leaves nothing of the larger one.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.plans.jobs import FACT_TABLE, ingest_job, load_job, report_job
+from chartlake.plans.jobs import FACT_TABLE, ingest_job, load_job, report_job, saved_reports
 from chartlake.schema import GLOBAL_REGION, TOP200
 from chartlake.sinks.writers import qualified
+from chartlake.sources.fs import filesystem_for
 
 STAGES = ("ingest", "load", "report")
 
 
+def input_fingerprint(spark: SparkSession, archive_paths: str | list[str], params: dict) -> str:
+    """A digest of the archives (path, size, modification time) and the job parameters."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(archive_paths)
+        .select("path", "length", "modificationTime")
+        .orderBy("path")
+        .collect()
+    )
+    entries = [[r["path"], r["length"], r["modificationTime"].isoformat()] for r in listing]
+    text = json.dumps({"files": entries, "params": params}, sort_keys=True)
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+
+
+class RunLog:
+    """Append-only record of refresh runs and their completed stages.
+
+    ``<root>/starts/<start>-<fingerprint>`` marks a run's start;
+    ``<root>/runs/<start>-<fingerprint>/<stage>.done`` a completed stage.
+    Nothing is ever deleted or overwritten.
+    """
+
+    def __init__(self, root: str):
+        self.fs, self.root = filesystem_for(root.rstrip("/"))
+
+    def _names(self, folder: str) -> list[str]:
+        import pyarrow.fs as pafs
+
+        info = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/{folder}", allow_not_found=True))
+        return sorted(i.base_name for i in info)
+
+    def _touch(self, path: str) -> None:
+        self.fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with self.fs.open_output_stream(path) as f:
+            f.write(b"")
+
+    def resumable(self, fingerprint: str) -> str | None:
+        """The latest run, if it was started with this fingerprint."""
+        starts = self._names("starts")
+        return starts[-1] if starts and starts[-1].endswith(f"-{fingerprint}") else None
+
+    def start(self, fingerprint: str) -> str:
+        run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{fingerprint}"
+        self._touch(f"{self.root}/starts/{run}")
+        return run
+
+    def done(self, run: str) -> set[str]:
+        return {n.removesuffix(".done") for n in self._names(f"runs/{run}") if n.endswith(".done")}
+
+    def mark(self, run: str, stage: str) -> None:
+        self._touch(f"{self.root}/runs/{run}/{stage}.done")
+
+
 def full_refresh(
     spark: SparkSession,
     archive_paths: str | list[str],
@@ -39,22 +99,46 @@ def full_refresh(
     rank: int = 1,
     max_rows_per_file: int = 1_000_000,
     on_stage: Callable[[str], None] | None = None,
+    run_log: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run ingest, load and report; return the four saved reports, tagged by name.
 
     ``on_stage`` is called with each stage name just before the stage runs
-    (for progress reporting or to stop a run at a chosen point).
+    (for progress reporting or to stop a run at a chosen point). With a
+    ``run_log`` folder, each run and each completed stage is recorded there;
+    with ``resume`` as well, a run whose latest predecessor had the same
+    archives and parameters skips the stages that predecessor completed and
+    continues from the first one it did not.
     """
-    def enter(stage: str) -> None:
+    params = {
+        "staging": staging_dir, "database": database, "region": region, "chart": chart,
+        "rank": rank, "max_rows": max_rows_per_file,
+    }
+    log = RunLog(run_log) if run_log else None
+    run, completed = None, set()
+    if log is not None:
+        fingerprint = input_fingerprint(spark, archive_paths, params)
+        run = log.resumable(fingerprint) if resume else None
+        completed = log.done(run) if run else set()
+        run = run or log.start(fingerprint)
+
+    def step(stage: str, work: Callable[[], object]) -> None:
+        if stage in completed:
+            return
         if on_stage is not None:
             on_stage(stage)
-
-    enter("ingest")
-    ingest_job(spark, archive_paths, staging_dir, max_rows_per_file)
-    enter("load")
-    load_job(spark, f"{staging_dir.rstrip('/')}/*.csv", database)
-    enter("report")
-    return report_job(spark, qualified(database, FACT_TABLE), database, region=region, chart=chart, rank=rank)
+        work()
+        if log is not None:
+            log.mark(run, stage)
+
+    step("ingest", lambda: ingest_job(spark, archive_paths, staging_dir, max_rows_per_file))
+    step("load", lambda: load_job(spark, f"{staging_dir.rstrip('/')}/*.csv", database))
+    step(
+        "report",
+        lambda: report_job(spark, qualified(database, FACT_TABLE), database, region=region, chart=chart, rank=rank),
+    )
+    return saved_reports(spark, database)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -66,6 +150,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--chart", default=TOP200)
     parser.add_argument("--rank", type=int, default=1)
     parser.add_argument("--max-rows-per-file", type=int, default=1_000_000)
+    parser.add_argument("--run-log", help="folder recording runs and completed stages")
+    parser.add_argument("--resume", action="store_true", help="skip stages the last identical run completed")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("chartlake-full-refresh").getOrCreate()
     reports = full_refresh(
@@ -77,6 +163,8 @@ def main(argv: list[str] | None = None) -> None:
         chart=args.chart,
         rank=args.rank,
         max_rows_per_file=args.max_rows_per_file,
+        run_log=args.run_log,
+        resume=args.resume,
     )
     for row in reports.groupBy("report").count().collect():
         print(f"{row['report']}: {row['count']} rows")

@@ -282,3 +282,34 @@ def test_external_table_sees_new_files_and_ignores_others(spark, tmp_dir):
     _write(f"{tmp_dir}/staged/b.csv", header + "\nBeta,1,2021-01-02,Bo,u/2,Global,top200,new,6\n")
     titles = sorted(r.title for r in external_csv_table(spark, "ext", "staged", glob_path).collect())
     assert titles == ["Alpha", "Beta"]
+
+
+def test_resume_continues_from_the_first_unfinished_stage(spark, tmp_dir):
+    _zip(f"{tmp_dir}/landing", "charts.zip", {"charts.csv": GOLDEN_CSV})
+    clean = _reports(full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/clean", "resume_clean"))
+    log, ran = f"{tmp_dir}/runs", []
+
+    class Stop(RuntimeError):
+        pass
+
+    def stop_at_report(stage):
+        if stage == "report":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=stop_at_report,
+                     run_log=log, resume=True)
+    out = full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=ran.append,
+                       run_log=log, resume=True)
+    assert ran == ["report"]
+    assert _reports(out) == clean
+    # A completed run is not redone; a changed input starts from the beginning.
+    ran.clear()
+    full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=ran.append,
+                 run_log=log, resume=True)
+    assert ran == []
+    _zip(f"{tmp_dir}/landing", "more.zip", {"charts.csv": GOLDEN_CSV})
+    full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=ran.append,
+                 run_log=log, resume=True)
+    assert ran == ["ingest", "load", "report"]
+    assert spark.table("resumed.fact_chart_entries").count() == 32
