@@ -171,17 +171,17 @@ def report_job(
     source = spark.table(facts) if isinstance(facts, str) else facts
     name = {n: qualified(database, n) for n in REPORT_NAMES}
     overwrite_table_sink(R.regional_top_songs(source, chart, rank, ordered=False), name["regional_top_songs"])
-    a3 = spark.table(name["regional_top_songs"])
+    per_track = spark.table(name["regional_top_songs"])
     overwrite_table_sink(
-        a3.where(F.col("region") == region).select("top_count", "song"), name["global_top_songs"]
+        per_track.where(F.col("region") == region).select("top_count", "song"), name["global_top_songs"]
     )
-    a4 = R.all_region_totals(a3.withColumnRenamed("region", "_r"), ["artist", "_r"]).select(
+    per_artist = R.all_region_totals(per_track.withColumnRenamed("region", "_r"), ["artist", "_r"]).select(
         "top_count", "artist", F.col("_r").alias("region")
     )
-    overwrite_table_sink(a4, name["regional_top_artists"])
-    a4 = spark.table(name["regional_top_artists"])
+    overwrite_table_sink(per_artist, name["regional_top_artists"])
+    per_artist = spark.table(name["regional_top_artists"])
     overwrite_table_sink(
-        a4.where(F.col("region") == region).select("top_count", "artist"), name["global_top_artists"]
+        per_artist.where(F.col("region") == region).select("top_count", "artist"), name["global_top_artists"]
     )
     return saved_reports(spark, database)
 

@@ -39,7 +39,7 @@ def feed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.feed_upsert_job(spark, read_feed(spark, data_dir), DATABASE)
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 _DROPS = f"""WITH f AS ({CLEANED_FEED_SQL}),
 d AS (SELECT drop_id, any_value(chart_date) AS chart_date, any_value(region) AS region,

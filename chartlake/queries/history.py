@@ -96,7 +96,7 @@ def artist_regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.artist_regional_reach(_rows(spark, data_dir, TOP200))
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 DAILY_NUMBER_ONES_SQL = with_cleaned(
     """SELECT chart_date, region, url, title, artist, count(*) AS rows, max(streams) AS streams

@@ -106,7 +106,7 @@ def sql_query_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 NORMALIZE_NULLS_SQL = "SELECT " + ", ".join(
     f"CASE WHEN {c} IN ({TOKENS_SQL_LIST}) THEN NULL ELSE {c} END AS {c}" for c in CHART_FIELDS

@@ -55,7 +55,7 @@ def masked_token_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.masked_token_titles(read_entries(spark, data_dir))
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 RAW_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS total_rows,

@@ -73,7 +73,7 @@ def top_artists_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_artists_per_region(_number_one_rows(spark, data_dir), k=10)
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 GLOBAL_TOP_SONGS_SQL = with_cleaned(
     """SELECT count(*) AS top_count, artist || ' - ' || title AS song FROM cleaned
 WHERE region = 'Global' AND rank = 1 AND chart = 'top200'

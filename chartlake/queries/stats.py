@@ -38,7 +38,7 @@ def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_anomalies(chart_rows(spark, data_dir, charts=[TOP200]))
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 STREAMS_RANK_FIT_SQL = with_cleaned(
     """, f AS (SELECT region, ln(rank) AS x, ln(streams) AS y FROM cleaned

@@ -139,7 +139,7 @@ def hourly_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(hourly).select("window_start", "rows", "drops", "regions")
 
 
-# Reference SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
+# SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 _CURRENT = f"""WITH f AS ({CLEANED_FEED_SQL}),
 cur AS (SELECT chart_date, region, chart, arg_max(drop_id, (received_at, drop_id)) AS drop_id

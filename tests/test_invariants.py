@@ -25,23 +25,23 @@ def _bag(df):
 
 
 def test_reports_follow_from_the_finest_one(rows):
-    a3 = R.regional_top_songs(rows, ordered=False)
-    a1 = a3.where(F.col("region") == "Global").select("top_count", "song")
-    a4 = R.all_region_totals(a3.withColumnRenamed("region", "r"), ["artist", "r"]).select(
+    per_track = R.regional_top_songs(rows, ordered=False)
+    global_songs = per_track.where(F.col("region") == "Global").select("top_count", "song")
+    per_artist = R.all_region_totals(per_track.withColumnRenamed("region", "r"), ["artist", "r"]).select(
         "top_count", "artist", F.col("r").alias("region")
     )
-    a2 = a4.where(F.col("region") == "Global").select("top_count", "artist")
-    assert _bag(a1) == _bag(R.global_top_songs(rows, ordered=False))
-    assert _bag(a4) == _bag(R.regional_top_artists(rows, ordered=False))
-    assert _bag(a2) == _bag(R.global_top_artists(rows, ordered=False))
+    global_artists = per_artist.where(F.col("region") == "Global").select("top_count", "artist")
+    assert _bag(global_songs) == _bag(R.global_top_songs(rows, ordered=False))
+    assert _bag(per_artist) == _bag(R.regional_top_artists(rows, ordered=False))
+    assert _bag(global_artists) == _bag(R.global_top_artists(rows, ordered=False))
 
 
 def test_counts_add_up_to_the_filtered_rows(rows):
-    f1 = FL.filter_number_ones(rows).count()
-    f2 = FL.filter_global_number_ones(rows).count()
+    number_ones = FL.filter_number_ones(rows).count()
+    global_ones = FL.filter_global_number_ones(rows).count()
     total = lambda df: df.agg(F.sum("top_count")).first()[0] or 0
-    assert total(R.global_top_songs(rows)) == f2 == total(R.global_top_artists(rows))
-    assert total(R.regional_top_songs(rows)) == f1 == total(R.regional_top_artists(rows))
+    assert total(R.global_top_songs(rows)) == global_ones == total(R.global_top_artists(rows))
+    assert total(R.regional_top_songs(rows)) == number_ones == total(R.regional_top_artists(rows))
 
 
 def _int_rule(text):
