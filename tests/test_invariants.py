@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -74,7 +74,7 @@ day_texts = st.one_of(
 )
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None)
 @given(values=st.lists(int_texts, min_size=1, max_size=40))
 def test_integer_text_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -82,7 +82,7 @@ def test_integer_text_rule(spark, values):
     assert got == [_int_rule(v) for v in values]
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None)
 @given(values=st.lists(day_texts, min_size=1, max_size=40))
 def test_day_text_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
