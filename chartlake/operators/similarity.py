@@ -4,10 +4,11 @@ A url's footprint maps each region to its number of distinct chart days
 there. For every eligible url the ``k`` most similar other eligible urls
 are found exactly. Rather than joining on region (which would emit every
 pair of urls charting in one region), urls are hashed into blocks of
-bounded size; each pair of blocks meets in one task, where the footprints
-become two dense matrices and one matrix product gives all their cosines.
-Each task keeps only its top ``k`` per url, and a final window keeps the
-overall top ``k``. Work per task is bounded by the block size.
+bounded size; each unordered pair of blocks meets in one task, where the
+footprints become two dense matrices and one matrix product gives all their
+cosines, read row-wise for one block and column-wise for the other. Each
+task keeps only its top ``k`` per url, and a final window keeps the overall
+top ``k``. Work per task is bounded by the block size.
 """
 
 from __future__ import annotations
@@ -45,8 +46,24 @@ def footprints(rows: DataFrame, min_days: int = 30, chart: str = TOP200) -> Data
     return vectors.join(eligible, "url", "left_semi")
 
 
+def _top_k_rows(sim: np.ndarray, row_urls: np.ndarray, col_urls: np.ndarray, k: int) -> pd.DataFrame:
+    """Top ``k`` columns of each row by similarity (descending), ties by column url ascending."""
+    tie = np.broadcast_to(np.arange(len(col_urls))[None, :], sim.shape)
+    order = np.lexsort((tie, -sim), axis=1)[:, :k]
+    rows_idx = np.repeat(np.arange(len(row_urls)), order.shape[1])
+    cols_idx = order.reshape(-1)
+    vals = sim[rows_idx, cols_idx]
+    keep = np.isfinite(vals)
+    return pd.DataFrame(
+        {"url": row_urls[rows_idx][keep], "similar_url": col_urls[cols_idx][keep], "similarity": vals[keep]}
+    )
+
+
 def _block_top_k(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Top ``k`` per url within one pair of blocks, in both directions from one matrix product."""
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        left_block, right_block = key
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
@@ -61,21 +78,12 @@ def _block_top_k(k: int):
         ln = np.sqrt((lm * lm).sum(axis=1))
         rn = np.sqrt((rm * rm).sum(axis=1))
         sim = (lm @ rm.T) / np.outer(ln, rn)
-        same = np.asarray(l_urls)[:, None] == np.asarray(r_urls)[None, :]
-        sim = np.where(same, -np.inf, sim)
-        tie = np.broadcast_to(np.arange(len(r_urls))[None, :], sim.shape)
-        order = np.lexsort((tie, -sim), axis=1)[:, :k]
-        rows_idx = np.repeat(np.arange(len(l_urls)), order.shape[1])
-        cols_idx = order.reshape(-1)
-        vals = sim[rows_idx, cols_idx]
-        keep = np.isfinite(vals)
-        return pd.DataFrame(
-            {
-                "url": np.asarray(l_urls)[rows_idx][keep],
-                "similar_url": np.asarray(r_urls)[cols_idx][keep],
-                "similarity": vals[keep],
-            }
-        )
+        lu, ru = np.asarray(l_urls), np.asarray(r_urls)
+        sim = np.where(lu[:, None] == ru[None, :], -np.inf, sim)
+        out = [_top_k_rows(sim, lu, ru, k)]
+        if left_block != right_block:
+            out.append(_top_k_rows(sim.T, ru, lu, k))
+        return pd.concat(out, ignore_index=True)
 
     return run
 
@@ -86,9 +94,15 @@ def similar_tracks(rows: DataFrame, k: int = 5, min_days: int = 30, block_size:
     urls = vec.select("url").distinct().count()
     blocks = max(1, math.ceil(urls / block_size))
     block = F.pmod(F.xxhash64("url"), F.lit(blocks)).cast("int")
-    everyone = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = vec.select("url", "region", "days", block.alias("lb"), everyone.alias("rb"), F.lit(0).alias("side"))
-    right = vec.select("url", "region", "days", everyone.alias("lb"), block.alias("rb"), F.lit(1).alias("side"))
+    with_block = vec.withColumn("_b", block)
+    # Each unordered pair of blocks (i <= j) meets once: a url of block b is the
+    # left side of pairs (b, j >= b) and the right side of pairs (i <= b, b).
+    later = F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1)))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("_b")))
+    left = with_block.select("url", "region", "days", F.col("_b").alias("lb"), later.alias("rb"), F.lit(0).alias("side"))
+    right = with_block.select(
+        "url", "region", "days", earlier.alias("lb"), F.col("_b").alias("rb"), F.lit(1).alias("side")
+    )
     pairs = left.unionByName(right).groupBy("lb", "rb").applyInPandas(_block_top_k(k), _PAIR_SCHEMA)
     w = Window.partitionBy("url").orderBy(F.desc("similarity"), F.asc("similar_url"))
     return (

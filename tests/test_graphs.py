@@ -123,3 +123,13 @@ SELECT url, region, count(*) FROM d WHERE url IN (SELECT url FROM e) GROUP BY ur
             assert value == pytest.approx(s[ui[v]], abs=1e-9)
         fifth = top[-1][2]
         assert (s > fifth + 1e-9).sum() <= 4
+
+
+def test_similar_tracks_blocks_agree_with_one_block(spark, data_root):
+    from chartlake.operators.similarity import similar_tracks
+    from chartlake.sources.tables import chart_rows
+
+    rows = chart_rows(spark, f"{data_root}/sf0.1", charts=["top200"])
+    many = {(r.url, r.position): (r.similar_url, round(r.similarity, 9)) for r in similar_tracks(rows, block_size=300).collect()}
+    one = {(r.url, r.position): (r.similar_url, round(r.similarity, 9)) for r in similar_tracks(rows, block_size=10**6).collect()}
+    assert many == one and len(many) > 1000
