@@ -313,3 +313,21 @@ def test_resume_continues_from_the_first_unfinished_stage(spark, tmp_dir):
                  run_log=log, resume=True)
     assert ran == ["ingest", "load", "report"]
     assert spark.table("resumed.fact_chart_entries").count() == 32
+
+
+def test_command_line_runs_each_stage(spark, tmp_dir):
+    from chartlake.plans.cli import main
+
+    _zip(f"{tmp_dir}/landing", "charts.zip", {"charts.csv": GOLDEN_CSV})
+    main(["ingest", "--input", f"{tmp_dir}/landing", "--staging", f"{tmp_dir}/staged"])
+    main(["load", "--staged-glob", f"{tmp_dir}/staged/*.csv", "--database", "cli_db"])
+    main(["report", "--database", "cli_db"])
+    got = _reports(spark.table("cli_db.global_top_songs").withColumn("report", F.lit("global_top_songs"))
+                   .unionByName(spark.table("cli_db.global_top_artists").withColumn("report", F.lit("global_top_artists")),
+                                allowMissingColumns=True)
+                   .unionByName(spark.table("cli_db.regional_top_songs").withColumn("report", F.lit("regional_top_songs")),
+                                allowMissingColumns=True)
+                   .unionByName(spark.table("cli_db.regional_top_artists").withColumn("report", F.lit("regional_top_artists")),
+                                allowMissingColumns=True))
+    for name, rows in EXPECTED.items():
+        assert got[name] == Counter(rows), name
