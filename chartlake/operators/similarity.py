@@ -62,7 +62,7 @@ def _top_k_rows(sim: np.ndarray, row_urls: np.ndarray, col_urls: np.ndarray, k:
 def _block_top_k(k: int):
     """Top ``k`` per url within one pair of blocks, in both directions from one matrix product."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         left_block, right_block = key
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]

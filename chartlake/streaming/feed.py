@@ -34,12 +34,12 @@ them on a schedule, or pass another trigger to keep them running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chartlake.functions.cleaning import clean_chart_rows, day_start_utc
 from chartlake.operators.feed import FEED_KEYS, TRIPLE
@@ -111,7 +111,7 @@ _OUT_SCHEMA = (
 
 
 def _tracker(expire_days: int | None):
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def track(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
