@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.cleaning import clean_chart_rows, day_start_utc
 from chartlake.operators.percentiles import nearest_rank
-from chartlake.schema import FACT_FIELDS
+from chartlake.schema import CHART_LENGTHS, FACT_FIELDS
 
 FEED_KEYS = ("feed_id", "drop_id", "received_at")
 TRIPLE = ("chart_date", "region", "chart")
@@ -110,3 +110,25 @@ def restatement_changes(clean: DataFrame) -> DataFrame:
     both = old.join(new, [*TRIPLE, "url"], "full_outer")
     changed = ~F.col("old_rank").eqNullSafe(F.col("new_rank")) | ~F.col("old_streams").eqNullSafe(F.col("new_streams"))
     return both.where(changed).select(*TRIPLE, "url", "old_rank", "new_rank", "old_streams", "new_streams")
+
+
+def drop_completeness(clean: DataFrame) -> DataFrame:
+    """Per drop of a known chart: distinct rows, and ranks missing, repeated or out of range.
+
+    The chart length is 200 for top200 and 50 for viral50; a complete drop
+    holds each rank 1..length once. Counting is done per (drop, rank) first,
+    then per drop.
+    """
+    known = clean.where(F.col("chart").isin(list(CHART_LENGTHS)))
+    length = F.coalesce(*[F.when(F.col("chart") == c, F.lit(n)) for c, n in CHART_LENGTHS.items()])
+    per_rank = known.groupBy("drop_id", "chart_date", "region", "chart", "received_at", "rank").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    in_range = F.col("rank").isNotNull() & (F.col("rank") >= 1) & (F.col("rank") <= length)
+    return per_rank.groupBy("drop_id", "chart_date", "region", "chart").agg(
+        F.max("received_at").alias("received_at"),
+        F.sum("n").cast("bigint").alias("rows"),
+        (F.first(length) - F.count(F.when(in_range, F.lit(1)))).cast("bigint").alias("missing_ranks"),
+        F.count(F.when(in_range & (F.col("n") > 1), F.lit(1))).alias("repeated_ranks"),
+        F.coalesce(F.sum(F.when(~in_range, F.col("n"))), F.lit(0)).cast("bigint").alias("out_of_range"),
+    )

@@ -33,6 +33,11 @@ def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.restatement_changes(_clean(spark, data_dir))
 
 
+def drop_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered drop: rows, and ranks missing, repeated or out of range for its chart."""
+    return FD.drop_completeness(_clean(spark, data_dir))
+
+
 def feed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the feed's current drops into it."""
     jobs.build_fact_table(spark, read_entries(spark, data_dir), DATABASE)
@@ -82,3 +87,15 @@ UNION ALL
 SELECT title, rank, date, artist, url, region, chart, trend, streams, chart_date FROM f
 WHERE drop_id IN (SELECT drop_id FROM cur)"""
 )
+
+DROP_COMPLETENESS_SQL = f"""WITH f AS ({CLEANED_FEED_SQL}),
+k AS (SELECT *, CASE chart WHEN 'top200' THEN 200 ELSE 50 END AS len FROM f WHERE chart IN ('top200', 'viral50')),
+r AS (SELECT drop_id, chart_date, region, chart, any_value(len) AS len, max(received_at) AS received_at,
+  count(*) AS rows, count(DISTINCT rank) FILTER (WHERE rank BETWEEN 1 AND len) AS present,
+  count(*) FILTER (WHERE rank IS NULL OR rank NOT BETWEEN 1 AND len) AS out_of_range
+  FROM k GROUP BY drop_id, chart_date, region, chart),
+rep AS (SELECT drop_id, count(*) AS repeated_ranks FROM (
+  SELECT drop_id, rank FROM k WHERE rank BETWEEN 1 AND len GROUP BY drop_id, rank HAVING count(*) > 1) GROUP BY drop_id)
+SELECT r.drop_id, r.chart_date, r.region, r.chart, r.received_at, r.rows, r.len - r.present AS missing_ranks,
+  coalesce(rep.repeated_ranks, 0) AS repeated_ranks, r.out_of_range
+FROM r LEFT JOIN rep USING (drop_id)"""

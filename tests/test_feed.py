@@ -3,7 +3,7 @@ from support import assert_same_multiset
 
 from chartlake.queries import feed as Q
 
-NAMES = ["late_drop_report", "delivery_latency_stats", "restatement_changes", "feed_upsert_job"]
+NAMES = ["late_drop_report", "delivery_latency_stats", "restatement_changes", "feed_upsert_job", "drop_completeness"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
