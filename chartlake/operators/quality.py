@@ -171,3 +171,19 @@ def masked_token_titles(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     return per_url.groupBy("column_name", "value").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("url").alias("urls")
     )
+
+
+def chart_day_gaps(rows: DataFrame) -> DataFrame:
+    """Per region and chart: first and last chart day, days present and days missing between them."""
+    base = rows.where(
+        F.col("chart").isin(list(CHART_LENGTHS)) & F.col("chart_date").isNotNull() & F.col("region").isNotNull()
+    )
+    days = base.groupBy("region", "chart", "chart_date").agg(F.lit(1).alias("_one"))
+    out = days.groupBy("region", "chart").agg(
+        F.min("chart_date").alias("first_date"),
+        F.max("chart_date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return out.withColumn(
+        "missing_days", (F.datediff("last_date", "first_date") + 1 - F.col("days")).cast("bigint")
+    )

@@ -50,6 +50,12 @@ def song_url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.song_url_variants(chart_rows(spark, data_dir))
 
 
+def chart_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and chart, the chart days present and missing between the first and last."""
+    use_utc(spark)
+    return QC.chart_day_gaps(chart_rows(spark, data_dir, charts=[TOP200, VIRAL50]))
+
+
 def masked_token_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles and artists lost to cleaning because they equal a missing-value token."""
     return QC.masked_token_titles(read_entries(spark, data_dir))
@@ -124,3 +130,11 @@ MASKED_TOKEN_TITLES_SQL = "\nUNION ALL\n".join(
 FROM chart_entries WHERE {c} IN ({TOKENS_SQL_LIST}) AND {c} <> '' GROUP BY {c}"""
     for c in ("title", "artist")
 )
+
+CHART_DAY_GAPS_SQL = with_cleaned(
+    """SELECT region, chart, min(chart_date) AS first_date, max(chart_date) AS last_date,
+  count(DISTINCT chart_date) AS days,
+  CAST(max(chart_date) - min(chart_date) + 1 - count(DISTINCT chart_date) AS BIGINT) AS missing_days
+FROM cleaned WHERE chart IN ('top200', 'viral50') AND chart_date IS NOT NULL AND region IS NOT NULL
+GROUP BY region, chart"""
+)

@@ -12,6 +12,7 @@ NAMES = [
     "rank_streams_inversions",
     "song_url_variants",
     "masked_token_titles",
+    "chart_day_gaps",
 ]
 
 
