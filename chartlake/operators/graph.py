@@ -43,38 +43,58 @@ def shared_number_one_links(rows: DataFrame, min_shared: int = 3, chart: str = T
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label each node with the smallest node name of its connected component.
-
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours; rounds stop when no label changes (at
-    most the graph's diameter plus one).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each node of an undirected graph with the smallest node of its component.
+
+    ``edges`` holds ``src`` and ``dst`` of any one orderable type; direction,
+    repeats and loops do not matter. Returns ``node, label`` for every node
+    named by an edge.
+
+    Each round points every node at its smallest neighbour, follows those
+    pointers to their ends, and contracts the graph to the nodes they end in.
+    At least half of the nodes of each unfinished component go in a round, so
+    rounds and pointer steps grow with the logarithm of the graph, not with
+    its diameter; the loop ends when no edge is left.
     """
-    labels = nodes.select(F.col("region").alias("node"), F.col("region").alias("label"))
-    for step in range(1, max_iterations + 1):
-        offers = edges.join(labels, edges.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    edges = _undirected(edges).checkpoint()
+    labels = edges.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
+    while not edges.isEmpty():
+        parents = edges.groupBy("src").agg(F.min("dst").alias("lowest")).select(
+            F.col("src").alias("node"), F.least("src", "lowest").alias("parent")
+        ).checkpoint()
+        while True:
+            above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+            stepped = parents.join(above, "parent").select(
+                "node", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved")
+            ).checkpoint()
+            parents = stepped.select("node", "parent")
+            if stepped.where("moved").isEmpty():
+                break
+        by_label = parents.select(F.col("node").alias("label"), "parent")
+        labels = labels.join(by_label, "label", "left").select(
+            "node", F.coalesce("parent", "label").alias("label")
+        ).checkpoint()
+        src = parents.select(F.col("node").alias("src"), F.col("parent").alias("new_src"))
+        dst = parents.select(F.col("node").alias("dst"), F.col("parent").alias("new_dst"))
+        edges = _undirected(
+            edges.join(src, "src").join(dst, "dst").select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        ).checkpoint()
     return labels
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each edge once in either direction, without loops."""
+    ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    return edges.where(F.col("src") != F.col("dst")).select(ends.alias("e")).select("e.src", "e.dst").distinct()
+
+
 def region_similarity_components(rows: DataFrame, min_shared: int = 3, chart: str = TOP200) -> DataFrame:
     """Regions grouped into connected clusters by shared number-one tracks."""
     nodes, edges = shared_number_one_links(rows, min_shared, chart)
-    labels = connected_components(nodes, edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(
-        F.col("node").alias("region"), F.col("label").alias("component"), size.cast("bigint").alias("size")
-    )
+    labels = connected_components(edges).withColumnRenamed("node", "region")
+    labelled = nodes.join(labels, "region", "left").select("region", F.coalesce("label", "region").alias("component"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
+    return labelled.select("region", "component", size.cast("bigint").alias("size"))
 
 
 def debut_edges(rows: DataFrame, chart: str = TOP200) -> tuple[DataFrame, DataFrame]:
