@@ -23,7 +23,7 @@ from chartlake.llm.tokenizer import Remembered
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 #: At most this many labelled rows of each class (clean, toxic) are used for training.
-ROWS_PER_CLASS = (6_000, 2_000)
+ROWS_PER_CLASS = (4_000, 1_500)
 #: Subwords enter the model if their share of texts differs between the classes by
 #: this many standard errors; the most telling ones, if there are more than the limit.
 LEAST_SIGNIFICANCE, MOST_SUBWORDS = 5.0, 4_096
@@ -61,13 +61,14 @@ class Model:
 
 def features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text its buckets and their weights in the mean of word vectors."""
-    known = Remembered(lambda word: np.fromiter(subwords(word), np.int64))
+    known = Remembered(lambda word: np.fromiter(subwords(word), np.int32), limit=50_000)
     out = []
     for text in texts:
         parts = [known[word] for word in words_of(text)]
         sizes = np.array([len(part) for part in parts], np.int64)
-        buckets, where = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_inverse=True)
-        out.append((buckets, np.bincount(where, np.repeat(1 / sizes, sizes), len(buckets)) / max(1, len(parts))))
+        buckets, where = np.unique(np.concatenate([np.zeros(0, np.int32), *parts]), return_inverse=True)
+        weights = np.bincount(where, np.repeat(1 / sizes, sizes), len(buckets)) / max(1, len(parts))
+        out.append((buckets, weights.astype(np.float32)))
     return out
 
 
