@@ -40,8 +40,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
     """A model learnt from labelled documents that are not held out."""
-    labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return toxicity.fit(table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id"))
+    return toxicity.fit(table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

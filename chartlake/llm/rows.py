@@ -52,3 +52,17 @@ def unpacked(df: DataFrame, row: str, new: dict[str, str]) -> list[Column]:
 def schema(fields: list[StructField], more: str) -> StructType:
     """Existing fields followed by those of a DDL text."""
     return StructType([*fields, *StructType.fromDDL(more)])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: tuple[int, int]) -> tuple[list[str], list[int]]:
+    """Texts and labels of a bounded, repeatable sample: up to ``most[0]`` rows labelled 0 and ``most[1]`` labelled 1.
+
+    The sample is drawn from the ids alone, so only its own texts travel. Null
+    and other labels, and null texts, are left out.
+    """
+    known = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label")).where("id is not null")
+    drawn = [known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(rows) for label, rows in enumerate(most)]
+    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).where("text is not null")
+    rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("id", "text", "label").toPandas()  # at most sum(most) ids
+    rows = rows.sort_values(["label", "id", "text"], kind="stable").drop_duplicates(["id", "label"])
+    return rows["text"].tolist(), rows["label"].tolist()

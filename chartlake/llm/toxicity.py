@@ -15,9 +15,8 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartlake.llm.rows import column, packed, schema, unpacked
+from chartlake.llm.rows import column, labelled_sample, packed, schema, unpacked
 from chartlake.llm.tokenizer import Remembered
 
 BUCKETS = 1 << 16
@@ -123,19 +122,16 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 10, rate: float = 0
     return Model(dict(zip(kept.tolist(), pull.tolist(), strict=True)), float(softmax[-1, 1] - softmax[-1, 0]))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows_per_class: tuple[int, int] = ROWS_PER_CLASS) -> Model:
-    """Train on a bounded, repeatable sample of labelled rows (label 0 or 1; others are ignored).
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    rows_per_class: tuple[int, int] = ROWS_PER_CLASS,
+) -> Model:
+    """Train on a bounded, repeatable sample of labelled documents.
 
     Without labelled texts of both classes nothing can be learnt, and every text scores 0.
     """
-    picked = labelled.select(column(text_col).alias("text"), column(label_col).cast("int").alias("toxic")).where("text is not null")
-    clean, toxic = (
-        picked.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(rows).toPandas()["text"].tolist()
-        for label, rows in enumerate(rows_per_class)
-    )
-    if not clean or not toxic:
-        return Model({}, -60.0)
-    return train(clean + toxic, np.repeat([0, 1], [len(clean), len(toxic)]))
+    texts, toxic = labelled_sample(docs, labels, id_col, text_col, label_col, rows_per_class)
+    return train(texts, np.array(toxic)) if len(set(toxic)) == 2 else Model({}, -60.0)
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
