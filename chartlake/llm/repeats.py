@@ -164,6 +164,7 @@ def repeated(docs: DataFrame, unit: Unit) -> Repeats:
     """Find the anchors that occur more than once, and group what stands around them."""
     every = stored(segments(docs, unit), "segments")
     again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
+    again = stored(again, "repeated-anchors")  # so that the join below reads both sides as they are, and can split a hot anchor
     occurrences = stored(every.join(again, "anchor", "left_semi"), "repeated-segments")
     contents = stored(
         occurrences.groupBy("anchor", "content", "run").agg(
@@ -172,6 +173,7 @@ def repeated(docs: DataFrame, unit: Unit) -> Repeats:
         "contents",
     )
     kinds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    kinds = stored(kinds, "anchor-kinds")
     return Repeats(occurrences, contents, contents.join(kinds, "anchor"))
 
 
