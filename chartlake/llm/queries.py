@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, decontamination, simhash, substring_dedup, suffix_dedup, token_counts, toxicity
+from chartlake.llm import (
+    bpe, decontamination, quality, simhash, substring_dedup, suffix_dedup, token_counts, toxicity, url_reputation,
+)
 
 TOXIC_FROM = 0.7
 MOST_TOKENS = 2048
@@ -84,6 +86,34 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+URL_RULES = [
+    url_reputation.Rule("block", "net", "/"),
+    url_reputation.Rule("allow", "example.net", "/en/"),
+    url_reputation.Rule("block", "example.com", "/de/"),
+    url_reputation.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its url.
+
+    A page's path ends in the id of the document it shows, whose labels are the
+    page's outcome: bad if toxic or of poor quality.
+    """
+    shown = F.regexp_extract(url_reputation.path_of(F.col("url")), r"/([0-9]{1,18})(\.html)?/?$", 1).try_cast("long")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")).alias("bad"))
+    pages = table(spark, data_dir, "pages").select("page_id", "url", shown.alias("doc_id")).join(labels, "doc_id", "left")
+    return url_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and whether it is good enough to keep."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id"))
+    judged = quality.judge(docs, quality.fit(docs, labels))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the context length."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
