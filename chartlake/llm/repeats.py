@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from chartlake.llm.rows import column, packed, row_key, stored, unpacked
 
@@ -128,7 +128,7 @@ def anchored(x: np.ndarray, unit: Unit) -> tuple[np.ndarray, ...]:
 
 
 def segments(docs: DataFrame, unit: Unit) -> DataFrame:
-    """One row per segment of every text of ``docs(doc, text)``, without its text."""
+    """One row per segment of every text of the keyed ``docs``, without its text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +146,7 @@ def segments(docs: DataFrame, unit: Unit) -> DataFrame:
                 )
 
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", F.col("text").cast("binary").alias("text")).mapInArrow(
+    return docs.select("doc", "text").mapInArrow(
         cut, f"doc {key}, at long, run int, lead int, anchor long, content long"
     )
 
@@ -201,8 +201,10 @@ def texts_of(rivals: DataFrame, docs: DataFrame, unit: Unit, pieces: bool) -> Da
                     [*columns, "offset", "doc", "text"],
                 )
 
+    # All columns go along, though only the text is read: then this join and the
+    # final one in ``spliced`` ask for the same shuffle of the documents, which runs once.
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", F.col("text").cast("binary").alias("text")).join(wanted, "doc").mapInArrow(
+    return docs.join(wanted, "doc").mapInArrow(
         cut, f"anchor long, content long, run int, lead int, at long, offset int, doc {key}, text binary"
     )
 
@@ -303,17 +305,21 @@ def span_list(spans: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
     return [sizes, pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["start", "end"]))]
 
 
-def spliced(docs: DataFrame, spans: DataFrame, cut: Callable, id_col: str, text_col: str, text_type: str, results: str) -> DataFrame:
-    """``docs`` with each text replaced by what ``cut`` makes of it and its spans.
+def keyed(docs: DataFrame, id_col: str, text_col: str, results: StructType) -> DataFrame:
+    """``doc, row, text``: a row's key, its other columns and its UTF-8 bytes.
 
-    ``cut`` maps batches of ``row, text, spans`` to ``row, text`` and the
-    columns of ``results``, which replace input columns of the same names.
+    Columns named like ``results`` are left out, as those replace them.
     """
-    added = StructType.fromDDL(results)
-    docs = docs.drop(*added.names)
-    full = docs.select(
-        row_key(id_col, text_col).alias("doc"), packed(docs, {text_col}).alias("row"), column(text_col).cast("binary").alias("text")
-    )
-    schema = StructType([full.schema["row"], StructField("text", StructType.fromDDL(f"t {text_type}")["t"].dataType), *added])
-    done = full.join(spans, "doc", "left").select("row", "text", "spans").mapInArrow(cut, schema)
-    return done.select(*unpacked(docs, "row", {text_col: "text"}), *added.names)
+    others = packed(docs.drop(*results.names), {text_col})
+    return docs.select(row_key(id_col, text_col).alias("doc"), others.alias("row"), column(text_col).cast("binary").alias("text"))
+
+
+def spliced(rows: DataFrame, spans: DataFrame, cut: Callable, docs: DataFrame, text_col: str, text_type: str, results: StructType) -> DataFrame:
+    """The columns of ``docs`` with each text replaced by what ``cut`` makes of it and its spans.
+
+    ``cut`` maps batches of the keyed ``rows`` with ``spans`` to ``row, text``
+    and the columns of ``results``.
+    """
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(f"text {text_type}"), *results])
+    done = rows.join(spans, "doc", "left").mapInArrow(cut, schema)
+    return done.select(*unpacked(docs.drop(*results.names), "row", {text_col: "text"}), *results.names)

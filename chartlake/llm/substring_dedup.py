@@ -16,9 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from chartlake.llm.repeats import SPLIT_ABOVE, Unit, compare, merged, repeated, span_list, spans_by_document, spliced
-from chartlake.llm.rows import column, row_key
+from chartlake.llm.repeats import SPLIT_ABOVE, Unit, compare, keyed, merged, repeated, span_list, spans_by_document, spliced
 
 
 class FMIndex:
@@ -128,7 +128,8 @@ def remove_earlier_passages(
     kept; other rows with the same id stand in the order of a text hash.
     """
     unit = Unit(words=True, window=window, gram=max(1, window // 4))
-    rows = docs.select(row_key(id_col, text_col).alias("doc"), column(text_col).alias("text"))
+    results = StructType.fromDDL("n_words long, n_removed long, removed array<struct<start:bigint,end:bigint>>")
+    rows = keyed(docs, id_col, text_col, results)
     found = repeated(rows, unit)
     edges = compare(found, rows, unit, earlier_windows(window), earlier_only=True, split_above=split_above)
     spans = spans_by_document(found, edges, unit, earlier_only=True)
@@ -148,7 +149,7 @@ def remove_earlier_passages(
                 ["row", "text", "n_words", "n_removed", "removed"],
             )
 
-    return spliced(docs, spans, cut, id_col, text_col, "string", "n_words long, n_removed long, removed array<struct<start:bigint,end:bigint>>")
+    return spliced(rows, spans, cut, docs, text_col, "string", results)
 
 
 def _without(raw: bytes, words: list[bytes], begin: np.ndarray, end: np.ndarray, keep_spacing: bool) -> bytes:

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from chartlake.llm.repeats import (
-    SPLIT_ABOVE, PrefixHash, Unit, compare, merged, powers, repeated, span_list, spans_by_document, spliced,
+    SPLIT_ABOVE, PrefixHash, Unit, compare, keyed, merged, powers, repeated, span_list, spans_by_document, spliced,
 )
-from chartlake.llm.rows import column, row_key
 
 
 class Suffixes:
@@ -137,7 +137,8 @@ def remove_repeated_bytes(
     Repeated rows are copies of each other like any other rows.
     """
     unit = Unit(words=False, window=window, gram=max(1, window // 6))
-    rows = docs.select(row_key(id_col, text_col).alias("doc"), column(text_col).alias("text"))
+    results = StructType.fromDDL("n_bytes long, n_removed long, removed array<struct<start:bigint,end:bigint>>")
+    rows = keyed(docs, id_col, text_col, results)
     found = repeated(rows, unit)
     edges = compare(found, rows, unit, repeated_windows(unit), earlier_only=False, split_above=split_above)
     spans = spans_by_document(found, edges, unit, earlier_only=False)
@@ -157,4 +158,4 @@ def remove_repeated_bytes(
                 ["row", "text", "n_bytes", "n_removed", "removed"],
             )
 
-    return spliced(docs, spans, cut, id_col, text_col, "binary", "n_bytes long, n_removed long, removed array<struct<start:bigint,end:bigint>>")
+    return spliced(rows, spans, cut, docs, text_col, "binary", results)
