@@ -1,9 +1,11 @@
 """Finding and removing benchmark passages in training texts.
 
 The benchmark's n-grams of words are a small set that every executor can hold.
-The corpus is scanned once: each text's word windows probe that set, matches are verified
-word by word, and the words they cover are counted or cut out. Everything
-runs as DataFrame operations.
+A window of n words holds a whole block of n / 2 words wherever it starts, so it
+is enough to look up every text's blocks, one after the other, among all runs
+of that length in the benchmark. Only texts with a match have all their windows
+probed; matches are verified word by word, and the words they cover are
+counted or cut out. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -46,14 +48,27 @@ def benchmark_grams(benchmark: DataFrame, window: int, id_col: str, text_col: st
     return each.select("item", "g.length", exact.alias("exact"), F.lower(exact).alias("loose")).distinct()
 
 
+def with_any_block(docs: DataFrame, wanted: DataFrame, shortest: int, id_col: str, text_col: str) -> DataFrame:
+    """Keys ``doc`` of the rows that may hold a window: those that share an aligned block with one."""
+    block = (shortest + 1) // 2
+    runs = F.transform(grams(F.split("loose", " "), block), lambda gram: gram["gram"])
+    blocks = wanted.select(F.explode(runs).alias("block")).distinct()
+    blocks = F.broadcast(blocks) if blocks.limit(BROADCAST_UP_TO + 1).count() <= BROADCAST_UP_TO else blocks
+    found = words(F.lower(column(text_col)))
+    starts = F.when(F.size("words") >= block, F.sequence(F.lit(1), F.size("words") - block + 1, F.lit(block)))
+    each = F.transform(starts, lambda at: F.array_join(F.slice("words", at, F.lit(block)), " "))
+    aligned = docs.select(row_key(id_col, text_col).alias("doc"), found.alias("words")).select("doc", F.explode(each).alias("block"))
+    return aligned.join(blocks, "block").select("doc").distinct()
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
     """``doc, hits, items`` for each row with benchmark windows: word positions covered, and the items."""
     wanted = benchmark_grams(benchmark, window, item_col, item_text_col)
     size = wanted.limit(BROADCAST_UP_TO + 1).count()
-    lengths = [row.length for row in wanted.select("length").distinct().collect()]  # at most `window` values
-    if not lengths:
-        lengths = [window]
-    found = docs.select(row_key(id_col, text_col).alias("doc"), words(column(text_col)).alias("words"))
+    lengths = [row.length for row in wanted.select("length").distinct().collect()] or [window]  # at most `window` values
+    likely = with_any_block(docs, wanted, min(lengths), id_col, text_col)
+    texts = docs.select(row_key(id_col, text_col).alias("doc"), column(text_col).alias("text")).join(likely, "doc", "left_semi")
+    found = texts.select("doc", words(F.col("text")).alias("words"))
     every = F.concat(*[grams(F.col("words"), length) for length in sorted(lengths)]) if len(lengths) > 1 else grams(F.col("words"), lengths[0])
     probes = found.select("doc", F.explode(every).alias("g")).select("doc", "g.start", "g.gram", F.lower("g.gram").alias("loose"))
     # Lower case of every script finds all matches and perhaps more; the exact rule decides.
