@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chartlake.schema import CHART_FIELDS, NULL_TOKENS
 
 # Integer text, optionally followed by a zero fraction such as ``1100.0``.
-_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.0+)?$"
+_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.0+)?\z"
 DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -75,16 +75,16 @@ def parse_day_text(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORM
     Canonical ``yyyy-MM-dd`` text takes a fast path: a plain cast, accepted
     only when the day prints back as exactly the same text (so ``2021-1-5``
     or ``2021-02-30`` never pass it). Anything else goes through the strict
-    pattern parsers.
+    pattern parsers. Years have four digits and begin with 0001.
     """
     c = _col(c)
     formats = [fmt] if isinstance(fmt, str) else list(fmt)
     tries = [F.try_to_date(c, f) for f in formats]
     strict = F.coalesce(*tries) if len(tries) > 1 else tries[0]
-    if DEFAULT_DATE_FORMAT not in formats:
-        return strict
-    fast = c.try_cast("date")
-    return F.when(fast.cast("string") == c, fast).otherwise(strict)
+    if DEFAULT_DATE_FORMAT in formats:
+        fast = c.try_cast("date")
+        strict = F.when(fast.cast("string") == c, fast).otherwise(strict)
+    return F.when(strict.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")), strict)
 
 
 def parse_date(c: str | Column, fmt: str | Sequence[str] = DEFAULT_DATE_FORMAT, name: str = "date") -> Column:

@@ -86,10 +86,13 @@ def ingest_job(
     use_utc(spark)
     parsed, scratch = _persist_parse(spark, zipped_csv_scan(spark, archive_paths), "ingest-parse")
     try:
-        problems = validate_parsed(parsed).where(F.col("status") != "ok").limit(10).collect()
-        if problems:
-            listed = ", ".join(f"{p['file_name']}: {p['reason']}" for p in problems)
-            raise RejectedInputError(f"rejected archive(s), nothing staged: {listed}")
+        problems = validate_parsed(parsed).where(F.col("status") != "ok")
+        if not problems.isEmpty():
+            report = scratch_path(spark, "rejected-archives")
+            problems.select("file_name", "reason").write.parquet(report)
+            reasons = spark.read.parquet(report).groupBy("reason").count().orderBy("reason").collect()
+            listed = ", ".join(f"{row['reason']} ({row['count']})" for row in reasons)
+            raise RejectedInputError(f"rejected archives, nothing staged: {listed}; each is listed in {report}")
         rows = parsed.where(F.col("kind") == "row")
         cleaned = clean_chart_rows(rows, with_chart_date=False)
         chunked_csv_sink(_staged_form(cleaned), staging_dir, max_rows_per_file)

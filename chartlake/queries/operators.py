@@ -61,9 +61,9 @@ def filter_global_number_ones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_by_top_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty leading rows of the per-artist, per-region report, ties broken by the other columns."""
+    """The per-artist, per-region report by falling count, ties broken by the other columns."""
     rows = chart_rows(spark, data_dir, charts=["top200"])
-    return R.order_by_top_count(R.regional_top_artists(rows, ordered=False)).limit(20)
+    return R.order_by_top_count(R.regional_top_artists(rows, ordered=False))
 
 
 def song_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ FILTER_GLOBAL_NUMBER_ONES_SQL = with_cleaned(
 )
 ORDER_BY_TOP_COUNT_SQL = with_cleaned(
     """SELECT count(*) AS top_count, artist, region FROM cleaned WHERE rank = 1 AND chart = 'top200'
-GROUP BY artist, region ORDER BY top_count DESC, artist ASC NULLS LAST, region ASC NULLS LAST LIMIT 20"""
+GROUP BY artist, region ORDER BY top_count DESC, artist ASC NULLS LAST, region ASC NULLS LAST"""
 )
 SONG_LABEL_SQL = with_cleaned("SELECT artist, title, artist || ' - ' || title AS song FROM cleaned")
 STRICT_CASTS_SQL = with_cleaned("SELECT CAST(chart_date AS TIMESTAMP) AS date, streams FROM cleaned")

@@ -8,6 +8,9 @@ staged files, and later stages run only after earlier ones succeeded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV dialect of staged chunks: header row, '"' quoting with doubled quotes,
@@ -55,8 +58,24 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Let overwrites replace whole tables (``static``) or only the days written (``dynamic``), then restore the session."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _save_table(writer, spark: SparkSession, table: str) -> None:
-    writer.option("path", table_location(spark, table)).saveAsTable(table)
+    with overwrite_mode(spark, "static"):
+        writer.option("path", table_location(spark, table)).saveAsTable(table)
 
 
 def region_clustered(df: DataFrame, day_col: str = "chart_date", cluster_col: str = "region") -> DataFrame:
@@ -95,16 +114,8 @@ def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date
     """Rewrite only the ``day_col`` partitions present in ``df``; other days stay as they are."""
     spark = df.sparkSession
     cols = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    with overwrite_mode(spark, "dynamic"):
         region_clustered(df.select(*cols), day_col).write.mode("overwrite").insertInto(table)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def qualified(database: str, table: str) -> str:
