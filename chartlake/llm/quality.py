@@ -21,7 +21,7 @@ from chartlake.llm.tokenizer import Remembered
 
 BUCKETS = 1 << 16
 #: At most this many labelled rows of each class (poor, good) are used for training.
-ROWS_PER_CLASS = (1_500, 4_000)
+ROWS_PER_CLASS = (800, 2_000)
 #: Texts less likely than this to be good are rejected.
 LEAST_QUALITY = 0.3
 FEWEST_WORDS, MOST_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -30,9 +30,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_buckets(word: bytes) -> set[int]:
-    """Buckets of a word and of its character n-grams, ends marked; case and symbols count."""
-    text = f"<{word.decode(errors='replace')}>"
-    found = {crc32(text[i : i + n].encode()) % BUCKETS for n in (2, 3, 4) for i in range(len(text) - n + 1)}
+    """Buckets of a word and of its character n-grams (as UTF-8), ends marked; case and symbols count."""
+    marked = b"<" + word + b">"
+    size = len(marked)
+    found = {crc32(marked[i : i + n]) % BUCKETS for n in (2, 3, 4) for i in range(size - n + 1)}
     found.add(crc32(word) % BUCKETS)
     return found
 
