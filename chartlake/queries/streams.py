@@ -36,7 +36,7 @@ def feed_current_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the current drop of each day, region and chart, kept current by a stateful stream."""
     out = scratch_path(spark, "current-rows")
     S.track_current_drops(_stream(spark, data_dir), out, scratch_path(spark, "current-rows-checkpoint"))
-    return spark.read.parquet(out).select(*FEED_KEYS, *FACT_FIELDS)
+    return S.current_rows(spark, out)
 
 
 def _number_ones(rows: DataFrame) -> DataFrame:
@@ -49,43 +49,26 @@ def _daily_song_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _follow_days(spark: SparkSession, data_dir: str, compute, lookback_days: int = 0, keep=None) -> DataFrame:
+    """Run the feed stream with a daily result of its current drops; return that result."""
+    rows, daily, state = (scratch_path(spark, n) for n in ("current-rows", "daily-results", "current-rows-checkpoint"))
+    derivations = [S.refresh_days(daily, compute, lookback_days)]
+    S.track_current_drops(_stream(spark, data_dir), rows, state, derivations, keep)
+    return S.daily_results(spark, daily)
+
+
 def streaming_regional_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number-one counts per track and region, kept current as drops and restatements stream in."""
-    rows, daily, report = (scratch_path(spark, n) for n in ("current-rows", "daily-number-ones", "top-songs"))
-
-    def rollup(d: DataFrame) -> DataFrame:
-        return d.groupBy("title", "artist", "url", "region").agg(F.sum("n").cast("bigint").alias("top_count")).select(
-            "top_count", song_label().alias("song"), "artist", "title", "region"
-        )
-
-    S.track_current_drops(
-        _stream(spark, data_dir),
-        rows,
-        scratch_path(spark, "current-rows-checkpoint"),
-        derivations=[S.refresh_days(daily, _daily_song_counts), S.then_rollup(daily, report, rollup)],
-    )
-    return spark.read.parquet(report)
+    daily = _follow_days(spark, data_dir, _daily_song_counts)
+    totals = daily.groupBy("title", "artist", "url", "region").agg(F.sum("n").cast("bigint").alias("top_count"))
+    return totals.select("top_count", song_label().alias("song"), "artist", "title", "region")
 
 
 def streaming_regional_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number-one counts per artist credit and region, kept current as drops stream in."""
-    rows, daily, report = (scratch_path(spark, n) for n in ("current-rows", "daily-number-ones", "top-artists"))
-
-    def per_day(r: DataFrame) -> DataFrame:
-        return _number_ones(r).groupBy("chart_date", "artist", "region").agg(F.count(F.lit(1)).alias("n"))
-
-    def rollup(d: DataFrame) -> DataFrame:
-        return d.groupBy("artist", "region").agg(F.sum("n").cast("bigint").alias("top_count")).select(
-            "top_count", "artist", "region"
-        )
-
-    S.track_current_drops(
-        _stream(spark, data_dir),
-        rows,
-        scratch_path(spark, "current-rows-checkpoint"),
-        derivations=[S.refresh_days(daily, per_day), S.then_rollup(daily, report, rollup)],
-    )
-    return spark.read.parquet(report)
+    daily = _follow_days(spark, data_dir, _daily_song_counts)
+    totals = daily.groupBy("artist", "region").agg(F.sum("n").cast("bigint").alias("top_count"))
+    return totals.select("top_count", "artist", "region")
 
 
 def _alerts(rows: DataFrame) -> DataFrame:
@@ -101,42 +84,31 @@ def _alerts(rows: DataFrame) -> DataFrame:
 
 def new_number_one_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a region's top200 gets a number one it did not have the day before."""
-    rows, alerts = scratch_path(spark, "current-rows"), scratch_path(spark, "alerts")
-    S.track_current_drops(
-        _stream(spark, data_dir),
-        rows,
-        scratch_path(spark, "current-rows-checkpoint"),
-        derivations=[S.refresh_days(alerts, _alerts, lookback_days=1)],
+    return _follow_days(spark, data_dir, _alerts, lookback_days=1).select("chart_date", "region", "url")
+
+
+def _daily_streams(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("chart") == TOP200).groupBy("chart_date", "region").agg(
+        F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("total_streams"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    return spark.read.parquet(alerts).select("chart_date", "region", "url")
 
 
 def streaming_daily_region_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily top200 stream totals per region from drops received within a week of the day's end."""
-    rows, totals = scratch_path(spark, "counted-rows"), scratch_path(spark, "daily-streams")
-
-    def per_day(r: DataFrame) -> DataFrame:
-        return r.where(F.col("chart") == TOP200).groupBy("chart_date", "region").agg(
-            F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("total_streams"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-
-    S.track_current_drops(
-        _stream(spark, data_dir),
-        rows,
-        scratch_path(spark, "counted-rows-checkpoint"),
-        derivations=[S.refresh_days(totals, per_day)],
-        keep=S.arrived_within(7),
-        expire_days=8,
-    )
-    return spark.read.parquet(totals).select("chart_date", "region", "total_streams", "rows")
+    """Daily top200 stream totals per region from drops received within a week of the day's end.
+
+    Whether a drop counts depends on its own arrival time alone, so files may
+    be processed in any order.
+    """
+    totals = _follow_days(spark, data_dir, _daily_streams, keep=S.arrived_within(7))
+    return totals.select("chart_date", "region", "total_streams", "rows")
 
 
 def hourly_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows, drops and regions received per hour (one-hour tumbling windows)."""
-    partials, hourly = scratch_path(spark, "hourly-partials"), scratch_path(spark, "hourly")
-    S.hourly_volume_stream(_stream(spark, data_dir), partials, hourly, scratch_path(spark, "hourly-checkpoint"))
-    return spark.read.parquet(hourly).select("window_start", "rows", "drops", "regions")
+    counts = scratch_path(spark, "hourly-counts")
+    S.hourly_volume_stream(_stream(spark, data_dir), counts, scratch_path(spark, "hourly-checkpoint"))
+    return S.hourly_volume(spark, counts).select("window_start", "rows", "drops", "regions")
 
 
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).

@@ -12,20 +12,18 @@ The feed arrives as files of delivered rows. These streams run over it:
     Keeps, per (chart day, region, chart), the current drop in state with
     ``applyInPandasWithState``: the latest ``received_at`` (ties: larger
     drop id) and the feed ids already emitted for it (at most one chart
-    list). It emits rows of a newer drop with ``replaces = true``, new rows
-    of the current drop with ``replaces = false``, and nothing for older
-    drops or copies. A ``foreachBatch`` sink merges them into a table of
-    current rows, partitioned by chart day, rewriting only the days the
-    micro-batch touches. The merge is idempotent (a key's rows are replaced,
-    then rows are unioned and deduplicated by ``feed_id``), so replaying a
-    micro-batch after a failure changes nothing. Derived tables (reports,
-    alerts, daily totals) are refreshed for the touched days in the same
-    sink call.
+    list). It emits the rows of a newer drop and new rows of the current
+    drop, and nothing for older drops or copies. Daily results (alerts,
+    totals) follow for the days a micro-batch touches.
 
 ``hourly_volume_stream``
     Counts rows, drops and regions per one-hour tumbling window of arrival
-    time: each de-duplicated micro-batch is reduced to per-window partial
-    counts stored under its batch id, and the touched windows are refreshed.
+    time from de-duplicated micro-batches.
+
+Every micro-batch writes only its own ``batch_id`` partition, and readers put
+the partitions together: the current drop of each chart list, the latest result
+of each day, the sum of all counts. A write cut off half way therefore damages
+nothing written before, and the replayed batch replaces exactly its own part.
 
 The streams run with ``trigger(availableNow=True)`` by default: they
 process everything delivered so far in bounded micro-batches and stop; run
@@ -42,8 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chartlake.functions.cleaning import clean_chart_rows, day_start_utc
-from chartlake.operators.feed import FEED_KEYS, TRIPLE
-from chartlake.plans.storage import path_exists
+from chartlake.operators.feed import FEED_KEYS, TRIPLE, current_feed_rows
 from chartlake.schema import FACT_FIELDS
 
 CURRENT_COLUMNS = (*FEED_KEYS, *FACT_FIELDS)
@@ -106,94 +103,52 @@ def ingest_feed(stream: DataFrame, table_path: str, checkpoint: str, trigger: di
 _OUT_SCHEMA = (
     "feed_id bigint, drop_id bigint, received_at timestamp, title string, rank bigint, date timestamp, "
     "artist string, url string, region string, chart string, trend string, streams bigint, "
-    "chart_date date, replaces boolean"
+    "chart_date date"
 )
 
 
-def _tracker(expire_days: int | None):
-    def track(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            cur_at, cur_id, seen = state.get
-            current = (pd.Timestamp(cur_at), int(cur_id))
-            seen = set(seen or [])
-        else:
-            current, seen = None, set()
-        order = rows.assign(_t=pd.to_datetime(rows["received_at"])).sort_values(["_t", "drop_id"])
-        last = order.iloc[-1]
-        newest = (pd.Timestamp(last["_t"]), int(last["drop_id"]))
-        if current is None or newest > current:
-            current, seen, replaces = newest, set(), True
-        else:
-            replaces = False
-        mine = rows[rows["drop_id"] == current[1]].drop_duplicates("feed_id")
-        fresh = mine[~mine["feed_id"].isin(seen)]
-        seen.update(int(x) for x in fresh["feed_id"])
-        state.update((current[0].to_pydatetime(), current[1], sorted(seen)))
-        if expire_days is not None:
-            day = pd.Timestamp(rows["date"].iloc[0])
-            state.setTimeoutTimestamp(int((day + pd.Timedelta(days=expire_days)).timestamp() * 1000))
-        if len(fresh) or replaces:
-            yield fresh.assign(replaces=replaces)
-
-    return track
-
-
-def current_drop_updates(
-    stream: DataFrame,
-    keep: Callable[[DataFrame], DataFrame] | None = None,
-    expire_days: int | None = None,
-) -> DataFrame:
-    """Per (chart_date, region, chart): rows that make or extend its current drop.
-
-    With ``expire_days``, the chart day (``date``) is the event time: the
-    watermark trails the latest chart day by that many days, and a key's
-    state is dropped once the watermark passes its day plus ``expire_days``,
-    after which no drop for it can count anyway.
-    """
+def _track(key, batches, state):
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        cur_at, cur_id, seen = state.get
+        current = (pd.Timestamp(cur_at), int(cur_id))
+        seen = set(seen or [])
+    else:
+        current, seen = None, set()
+    order = rows.assign(_t=pd.to_datetime(rows["received_at"])).sort_values(["_t", "drop_id"])
+    last = order.iloc[-1]
+    newest = (pd.Timestamp(last["_t"]), int(last["drop_id"]))
+    if current is None or newest > current:
+        current, seen = newest, set()
+    mine = rows[rows["drop_id"] == current[1]].drop_duplicates("feed_id")
+    fresh = mine[~mine["feed_id"].isin(seen)]
+    seen.update(int(x) for x in fresh["feed_id"])
+    state.update((current[0].to_pydatetime(), current[1], sorted(seen)))
+    if len(fresh):
+        yield fresh
+
+
+def current_drop_updates(stream: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Per (chart_date, region, chart): rows that make or extend its current drop."""
     rows = _clean(stream)
     if keep is not None:
         rows = keep(rows)
-    timeout = GroupStateTimeout.NoTimeout
-    if expire_days is not None:
-        rows = rows.withWatermark("date", f"{expire_days} days")
-        timeout = GroupStateTimeout.EventTimeTimeout
     return rows.groupBy(*TRIPLE).applyInPandasWithState(
-        _tracker(expire_days), _OUT_SCHEMA, _STATE_SCHEMA, "append", timeout
+        _track, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _days_of(df: DataFrame) -> list:
-    return [r["chart_date"] for r in df.select("chart_date").distinct().collect()]
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows as its own partition, replacing what an earlier try left there."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _merge_current(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
-    """Merge one micro-batch of updates into the current-rows table; return the touched days' rows."""
-    new_rows = updates.select(*CURRENT_COLUMNS)
-    if path_exists(spark, table_path):
-        days = updates.select("chart_date").distinct()
-        existing = spark.read.parquet(table_path).join(days, "chart_date", "left_semi").select(*CURRENT_COLUMNS)
-        replaced = updates.where(F.col("replaces")).select(*TRIPLE).distinct()
-        kept = existing.join(replaced, list(TRIPLE), "left_anti")
-        merged = kept.unionByName(new_rows).dropDuplicates(["feed_id"])
-    else:
-        merged = new_rows.dropDuplicates(["feed_id"])
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", "chart_date")
-        .sortWithinPartitions("chart_date", "region")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chart_date")
-        .parquet(table_path)
-    )
-    return merged
+def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of each chart list's current drop, from all micro-batches stored at ``table_path``."""
+    return current_feed_rows(spark.read.parquet(table_path))
 
 
-Derivation = Callable[[SparkSession, str, list], None]
+Derivation = Callable[[SparkSession, str, DataFrame, int], None]
 
 
 def track_current_drops(
@@ -202,64 +157,57 @@ def track_current_drops(
     checkpoint: str,
     derivations: Sequence[Derivation] = (),
     keep: Callable[[DataFrame], DataFrame] | None = None,
-    expire_days: int | None = None,
     trigger: dict | None = None,
 ) -> None:
-    """Maintain the table of current-drop rows at ``table_path`` from the feed stream.
+    """Store updates of current drops at ``table_path``; read them with ``current_rows``.
 
     ``keep`` filters cleaned rows before the state (for example, drops that
-    arrived too late to count). Each derivation is called after every merge
-    as ``derive(spark, table_path, touched_days)``.
+    arrived too late to count). Each derivation is called after a micro-batch
+    is stored, as ``derive(spark, table_path, touched_days, batch_id)``.
     """
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.persist()
-        try:
-            if updates.limit(1).count() == 0:
-                return
-            days = _days_of(updates)
-            _merge_current(spark, updates, table_path)
-            for derive in derivations:
-                derive(spark, table_path, days)
-        finally:
-            updates.unpersist()
-
-    writer = current_drop_updates(stream, keep, expire_days).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        laid_out = batch.select(*CURRENT_COLUMNS).hint("rebalance", "chart_date").sortWithinPartitions("chart_date", "region")
+        _write_batch(laid_out, table_path, batch_id)
+        days = spark.read.parquet(f"{table_path}/batch_id={batch_id}").select("chart_date").distinct()
+        for derive in derivations:
+            derive(spark, table_path, days, batch_id)
+
+    writer = current_drop_updates(stream, keep).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, trigger)
 
 
 def refresh_days(target_path: str, compute: Callable[[DataFrame], DataFrame], lookback_days: int = 0) -> Derivation:
-    """A derivation keeping a small per-day result table in step with the current rows.
+    """A derivation keeping a per-day result in step with the current rows; read it with ``daily_results``.
 
     ``compute`` maps current rows to result rows with a ``chart_date``
     column, reading at most ``lookback_days`` days back. Only the touched
-    days (and the ``lookback_days`` days after each) are recomputed, from the
-    current rows of the days they need; the rest of the result table is kept.
-    The result table is small (aggregates), so it is rewritten whole.
+    days (and the ``lookback_days`` days after each) are computed again, from
+    the current rows of the days they need.
     """
 
-    def derive(spark: SparkSession, table_path: str, days: list) -> None:
-        step = [pd.Timedelta(days=k).to_pytimedelta() for k in range(lookback_days + 1)]
-        affected = sorted({d + s for d in days for s in step})
-        needed = sorted({d - s for d in affected for s in step})
-        current = spark.read.parquet(table_path).where(F.col("chart_date").isin(needed))
-        fresh = compute(current).where(F.col("chart_date").isin(affected))
-        if path_exists(spark, target_path):
-            kept = spark.read.parquet(target_path).where(~F.col("chart_date").isin(affected))
-            fresh = kept.unionByName(fresh)
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(target_path)
-
-    return derive
+    def spread(days: DataFrame, start: int, stop: int) -> DataFrame:
+        near = F.sequence(F.date_add("chart_date", start), F.date_add("chart_date", stop))
+        return days.select(F.explode(near).alias("chart_date")).distinct()
 
+    def derive(spark: SparkSession, table_path: str, days: DataFrame, batch_id: int) -> None:
+        affected = spread(days, 0, lookback_days)
+        stored = spark.read.parquet(table_path).where(F.col("batch_id") <= batch_id)
+        needed = stored.join(spread(affected, -lookback_days, 0), "chart_date", "left_semi")
+        fresh = compute(current_feed_rows(needed)).join(affected, "chart_date", "left_semi")
+        # A day without result rows is noted too, so that it replaces an earlier result.
+        noted = affected.withColumn("is_note", F.lit(True))
+        _write_batch(fresh.withColumn("is_note", F.lit(False)).unionByName(noted, allowMissingColumns=True), target_path, batch_id)
 
-def then_rollup(source_path: str, target_path: str, compute: Callable[[DataFrame], DataFrame]) -> Derivation:
-    """A derivation rewriting a small table computed from another derived table."""
+    return derive
 
-    def derive(spark: SparkSession, table_path: str, days: list) -> None:
-        compute(spark.read.parquet(source_path)).checkpoint(eager=True).write.mode("overwrite").parquet(target_path)
 
-    return derive
+def daily_results(spark: SparkSession, target_path: str) -> DataFrame:
+    """Each day's latest result stored by ``refresh_days``."""
+    stored = spark.read.parquet(target_path)
+    latest = stored.where("is_note").groupBy("chart_date").agg(F.max("batch_id").alias("batch_id"))
+    return stored.where(~F.col("is_note")).join(latest, ["chart_date", "batch_id"], "left_semi").drop("batch_id", "is_note")
 
 
 def arrived_within(days_after_close: int) -> Callable[[DataFrame], DataFrame]:
@@ -271,50 +219,29 @@ def arrived_within(days_after_close: int) -> Callable[[DataFrame], DataFrame]:
     return keep
 
 
-def hourly_volume_stream(
-    stream: DataFrame, partials_path: str, table_path: str, checkpoint: str, trigger: dict | None = None
-) -> None:
-    """Maintain rows, drops and regions per one-hour tumbling window of ``received_at``.
+def hourly_volume_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Count rows, drops and regions per one-hour tumbling window of ``received_at``; read them with ``hourly_volume``.
 
     Copies are dropped by ``dropDuplicates`` on ``feed_id`` (state store).
-    Each micro-batch is reduced to row counts per (window, drop, region) and
-    stored under its batch id, so a replayed batch overwrites its own partial
-    result instead of adding it twice. The hourly table is then recomputed for
-    the windows the batch touched, from the partials of those windows, and the
-    other windows are kept.
+    Each micro-batch is reduced to row counts per (window, drop, region).
     """
-    spark = stream.sparkSession
     deduped = stream.dropDuplicates(["feed_id"]).select(
         "feed_id", "drop_id", "region", F.window("received_at", "1 hour").start.alias("window_start")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.groupBy("window_start", "drop_id", "region")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .checkpoint(eager=True)
-        )
-        hours = [r["window_start"] for r in partial.select("window_start").distinct().collect()]
-        if not hours:
-            return
-        (
-            partial.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(partials_path)
-        )
-        touched = spark.read.parquet(partials_path).where(F.col("window_start").isin(hours))
-        fresh = hourly_from_partials(touched)
-        if path_exists(spark, table_path):
-            kept = spark.read.parquet(table_path).where(~F.col("window_start").isin(hours))
-            fresh = kept.unionByName(fresh)
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+        counts = batch.groupBy("window_start", "drop_id", "region").agg(F.count(F.lit(1)).alias("n"))
+        _write_batch(counts, table_path, batch_id)
 
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, trigger)
 
 
+def hourly_volume(spark: SparkSession, table_path: str) -> DataFrame:
+    """Hourly totals of all micro-batches stored by ``hourly_volume_stream``."""
+    return hourly_from_partials(spark.read.parquet(table_path))
+
+
 def hourly_from_partials(partials: DataFrame) -> DataFrame:
     """Hourly totals from per-batch (window, drop, region) row counts."""
     per_pair = partials.groupBy("window_start", "drop_id", "region").agg(F.sum("n").alias("_n"))

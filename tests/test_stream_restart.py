@@ -13,10 +13,10 @@ from chartlake.queries import streams as Q
 from chartlake.streaming import feed as S
 
 
-def _split_feed(data_dir, parts):
-    """Feed rows in arrival order, cut into ``parts`` files (copies may land in later files)."""
+def _split_feed(data_dir, parts, newest_first=False):
+    """Feed rows in order of arrival (or the reverse), cut into ``parts`` files (copies may land in later files)."""
     table = pq.read_table(f"{data_dir}/chart_feed.parquet")
-    table = table.take(pc.sort_indices(table, [("received_at", "ascending"), ("feed_id", "ascending")]))
+    table = table.take(pc.sort_indices(table, [("received_at", "descending" if newest_first else "ascending"), ("feed_id", "ascending")]))
     step = -(-table.num_rows // parts)
     out = tempfile.mkdtemp(prefix="feed-parts-")
     for i in range(parts):
@@ -49,10 +49,9 @@ def test_current_drops_across_batches_and_restart(spark, data_root, tmp_dir, sf)
             stream, table, ckpt, derivations=[S.refresh_days(alerts, Q._alerts, lookback_days=1)]
         ),
     )
-    current = spark.read.parquet(table).select(*Q.FEED_KEYS, *Q.FACT_FIELDS)
-    assert_same_multiset(current, Q.FEED_CURRENT_DROPS_SQL, data_dir)
+    assert_same_multiset(S.current_rows(spark, table), Q.FEED_CURRENT_DROPS_SQL, data_dir)
     assert_same_multiset(
-        spark.read.parquet(alerts).select("chart_date", "region", "url"), Q.NEW_NUMBER_ONE_ALERTS_SQL, data_dir
+        S.daily_results(spark, alerts).select("chart_date", "region", "url"), Q.NEW_NUMBER_ONE_ALERTS_SQL, data_dir
     )
 
 
@@ -66,34 +65,55 @@ def test_ingest_exactly_once_across_restart(spark, data_root, tmp_dir, sf):
     assert_same_multiset(rows, Q.FEED_STREAM_INGEST_SQL, data_dir)
 
 
-def test_daily_streams_across_batches(spark, data_root, tmp_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_daily_streams_across_batches_in_any_order(spark, data_root, tmp_dir, newest_first):
     data_dir = f"{data_root}/odd"
-    parts = _split_feed(data_dir, 4)
+    parts = _split_feed(data_dir, 4, newest_first)
     table, ckpt, totals = f"{tmp_dir}/rows", f"{tmp_dir}/ckpt", f"{tmp_dir}/totals"
-
-    def per_day(r):
-        from pyspark.sql import functions as F
-
-        return r.where(F.col("chart") == "top200").groupBy("chart_date", "region").agg(
-            F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("total_streams"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-
     _run_in_two_halves(
         spark,
         parts,
         lambda stream: S.track_current_drops(
-            stream, table, ckpt, derivations=[S.refresh_days(totals, per_day)], keep=S.arrived_within(7), expire_days=8
+            stream, table, ckpt, [S.refresh_days(totals, Q._daily_streams)], keep=S.arrived_within(7)
         ),
     )
-    got = spark.read.parquet(totals).select("chart_date", "region", "total_streams", "rows")
+    got = S.daily_results(spark, totals).select("chart_date", "region", "total_streams", "rows")
+    assert_same_multiset(got, Q.STREAMING_DAILY_REGION_STREAMS_SQL, data_dir)
+
+
+def test_batch_cut_off_while_writing_is_replayed(spark, data_root, tmp_dir, monkeypatch):
+    """A micro-batch that stops after deleting its old output and before writing leaves nothing missing."""
+    data_dir = f"{data_root}/odd"
+    parts = _split_feed(data_dir, 4)
+    table, ckpt, totals = f"{tmp_dir}/rows", f"{tmp_dir}/ckpt", f"{tmp_dir}/totals"
+    write, stops = S._write_batch, []
+
+    def stop_once(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 1 and path not in stops:
+            stops.append(path)
+            shutil.rmtree(f"{path}/batch_id=1")
+            raise RuntimeError("stopped while writing")
+
+    def run(stream):
+        for _ in range(3):
+            try:
+                S.track_current_drops(stream, table, ckpt, [S.refresh_days(totals, Q._daily_streams)], keep=S.arrived_within(7))
+                return
+            except Exception as e:
+                assert "stopped while writing" in str(e)
+
+    monkeypatch.setattr(S, "_write_batch", stop_once)
+    _run_in_two_halves(spark, parts, run)
+    assert len(stops) == 2
+    got = S.daily_results(spark, totals).select("chart_date", "region", "total_streams", "rows")
     assert_same_multiset(got, Q.STREAMING_DAILY_REGION_STREAMS_SQL, data_dir)
 
 
 def test_hourly_volume_across_batches_and_restart(spark, data_root, tmp_dir):
     data_dir = f"{data_root}/odd"
     parts = _split_feed(data_dir, 5)
-    partials, table, ckpt = f"{tmp_dir}/partials", f"{tmp_dir}/hourly", f"{tmp_dir}/ckpt"
-    _run_in_two_halves(spark, parts, lambda stream: S.hourly_volume_stream(stream, partials, table, ckpt))
-    got = spark.read.parquet(table).select("window_start", "rows", "drops", "regions")
+    table, ckpt = f"{tmp_dir}/hourly", f"{tmp_dir}/ckpt"
+    _run_in_two_halves(spark, parts, lambda stream: S.hourly_volume_stream(stream, table, ckpt))
+    got = S.hourly_volume(spark, table).select("window_start", "rows", "drops", "regions")
     assert_same_multiset(got, Q.HOURLY_FEED_VOLUME_SQL, data_dir)
