@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.cleaning import clean_chart_rows, day_start_utc
-from chartlake.operators.percentiles import nearest_rank
 from chartlake.schema import CHART_LENGTHS, FACT_FIELDS
 
 FEED_KEYS = ("feed_id", "drop_id", "received_at")
@@ -68,9 +67,16 @@ def late_drop_report(clean: DataFrame, threshold_hours: float = 24.0) -> DataFra
 def delivery_latency_stats(clean: DataFrame) -> DataFrame:
     """Per region: drops, and nearest-rank median, 95th percentile and maximum delay in hours."""
     d = drops(clean).withColumn("delay_hours", _hours_after_day_end())
-    return nearest_rank(
-        d, ["region"], "delay_hours", {"median_hours": 0.5, "p95_hours": 0.95, "max_hours": 1.0}, "drops"
-    ).select("region", "drops", "median_hours", "p95_hours", "max_hours")
+
+    def nearest_rank(q: float):
+        return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY delay_hours)")
+
+    return d.groupBy("region").agg(
+        F.count("delay_hours").alias("drops"),
+        nearest_rank(0.5).alias("median_hours"),
+        nearest_rank(0.95).alias("p95_hours"),
+        F.max("delay_hours").alias("max_hours"),
+    )
 
 
 def _best_rank_per_url(rows: DataFrame) -> DataFrame:
@@ -112,6 +118,35 @@ def restatement_changes(clean: DataFrame) -> DataFrame:
     return both.where(changed).select(*TRIPLE, "url", "old_rank", "new_rank", "old_streams", "new_streams")
 
 
+def chart_position_versions(clean: DataFrame) -> DataFrame:
+    """Each track's rank and streams on a day's chart, with the time from and to which the feed said so.
+
+    A version spans consecutive drops of one chart list that hold the track
+    with the same rank and streams; ``valid_to`` is the arrival of the first
+    drop after it, NULL while it still holds. Of drops that arrived together
+    only the one with the largest id counts.
+    """
+    counted = drops(clean).groupBy(*TRIPLE, "received_at").agg(F.max("drop_id").alias("drop_id"))
+    in_order = Window.partitionBy(*TRIPLE).orderBy("received_at")
+    timeline = counted.select(
+        "*", F.row_number().over(in_order).alias("seq"), F.lead("received_at").over(in_order).alias("next_at")
+    )
+    held = _best_rank_per_url(clean).join(timeline, "drop_id")
+    per_url = Window.partitionBy(*TRIPLE, "url").orderBy("seq")
+    same = (
+        (F.lag("seq").over(per_url) == F.col("seq") - 1)
+        & F.lag("rank").over(per_url).eqNullSafe(F.col("rank"))
+        & F.lag("streams").over(per_url).eqNullSafe(F.col("streams"))
+    )
+    numbered = held.withColumn("starts", F.when(same, 0).otherwise(1)).withColumn("version", F.sum("starts").over(per_url))
+    return numbered.groupBy(*TRIPLE, "url", "version").agg(
+        F.first("rank").alias("rank"),
+        F.first("streams").alias("streams"),
+        F.min("received_at").alias("valid_from"),
+        F.max_by("next_at", "seq").alias("valid_to"),
+    ).drop("version")
+
+
 def drop_completeness(clean: DataFrame) -> DataFrame:
     """Per drop of a known chart: distinct rows, and ranks missing, repeated or out of range.
 

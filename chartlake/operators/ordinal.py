@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many files the per-file offsets are joined with a shuffle
-# instead of being broadcast.
-_BROADCAST_FILES = 200_000
+from chartlake.session import with_known_size
 
 
 def row_ordinal(parquet_df: DataFrame, name: str = "ordinal") -> DataFrame:
@@ -25,6 +23,5 @@ def row_ordinal(parquet_df: DataFrame, name: str = "ordinal") -> DataFrame:
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = per_file.select("_file", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    if len(parquet_df.inputFiles()) <= _BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
+    offsets = with_known_size(offsets, "file-offsets")
     return located.join(offsets, "_file").select((F.col("_offset") + F.col("_idx")).alias(name), *cols)

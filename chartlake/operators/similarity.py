@@ -2,13 +2,14 @@
 
 A url's footprint maps each region to its number of distinct chart days
 there. For every eligible url the ``k`` most similar other eligible urls
-are found exactly. Rather than joining on region (which would emit every
-pair of urls charting in one region), urls are hashed into blocks of
-bounded size; each unordered pair of blocks meets in one task, where the
-footprints become two dense matrices and one matrix product gives all their
-cosines, read row-wise for one block and column-wise for the other. Each
-task keeps only its top ``k`` per url, and a final window keeps the overall
-top ``k``. Work per task is bounded by the block size.
+are found exactly.
+
+Urls whose footprints are multiples of each other have the same cosine to
+everything, so only distinct directions are compared; a direction carries its
+first few urls by name. Directions are hashed into blocks of bounded size, and
+each unordered pair of blocks meets in one task, where one matrix product gives
+all their cosines, read row-wise for one block and column-wise for the other.
+Cosines are rounded to 12 digits before ranking, so that equal ones tie.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chartlake.schema import TOP200
 
-_PAIR_SCHEMA = "url string, similar_url string, similarity double"
+_PAIR_SCHEMA = "direction string, similar string, similarity double"
 
 
 def footprints(rows: DataFrame, min_days: int = 30, chart: str = TOP200) -> DataFrame:
@@ -46,42 +47,51 @@ def footprints(rows: DataFrame, min_days: int = 30, chart: str = TOP200) -> Data
     return vectors.join(eligible, "url", "left_semi")
 
 
-def _top_k_rows(sim: np.ndarray, row_urls: np.ndarray, col_urls: np.ndarray, k: int) -> pd.DataFrame:
-    """Top ``k`` columns of each row by similarity (descending), ties by column url ascending."""
-    tie = np.broadcast_to(np.arange(len(col_urls))[None, :], sim.shape)
-    order = np.lexsort((tie, -sim), axis=1)[:, :k]
-    rows_idx = np.repeat(np.arange(len(row_urls)), order.shape[1])
-    cols_idx = order.reshape(-1)
-    vals = sim[rows_idx, cols_idx]
-    keep = np.isfinite(vals)
-    return pd.DataFrame(
-        {"url": row_urls[rows_idx][keep], "similar_url": col_urls[cols_idx][keep], "similarity": vals[keep]}
+def _directions(vectors: DataFrame) -> DataFrame:
+    """``(url, direction, footprint)``: urls with proportional footprints share a direction, named by its first url.
+
+    Dividing by the largest entry gives equal numbers for proportional counts:
+    division rounds equal fractions alike.
+    """
+    per_url = vectors.groupBy("url").agg(
+        F.array_sort(F.collect_list(F.struct("region", "days"))).alias("_v"), F.max("days").alias("_most")
     )
+    scaled = per_url.select(
+        "url",
+        F.transform("_v", lambda e: F.struct(e["region"].alias("region"), (e["days"] / F.col("_most")).alias("share"))).alias(
+            "footprint"
+        ),
+    ).checkpoint()
+    named = scaled.groupBy("footprint").agg(F.min("url").alias("direction"))
+    return scaled.join(named, "footprint").select("url", "direction", "footprint")
+
+
+def _top_k_rows(sim: np.ndarray, rows: np.ndarray, cols: np.ndarray, k: int) -> pd.DataFrame:
+    """Top ``k`` columns of each row by similarity (descending), ties by column name ascending."""
+    order = np.argsort(-sim, axis=1, kind="stable")[:, :k]
+    rows_idx = np.repeat(np.arange(len(rows)), order.shape[1])
+    cols_idx = order.reshape(-1)
+    return pd.DataFrame({"direction": rows[rows_idx], "similar": cols[cols_idx], "similarity": sim[rows_idx, cols_idx]})
 
 
 def _block_top_k(k: int):
-    """Top ``k`` per url within one pair of blocks, in both directions from one matrix product."""
+    """Top ``k`` per direction within one pair of blocks, both ways from one matrix product."""
+
+    def matrix(side: pd.DataFrame, regions: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+        names = pd.Index(sorted(set(side["direction"])))
+        m = np.zeros((len(names), len(regions)))
+        m[names.get_indexer(side["direction"]), regions.get_indexer(side["region"])] = side["share"].to_numpy()
+        return np.asarray(names), m / np.linalg.norm(m, axis=1)[:, None]
 
     def run(key, pdf):
-        left_block, right_block = key
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1]
+        left, right = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame({"url": [], "similar_url": [], "similarity": []})
-        regions = pd.Index(sorted(set(left["region"]) | set(right["region"])))
-        l_urls = pd.Index(sorted(set(left["url"])))
-        r_urls = pd.Index(sorted(set(right["url"])))
-        lm = np.zeros((len(l_urls), len(regions)))
-        rm = np.zeros((len(r_urls), len(regions)))
-        lm[l_urls.get_indexer(left["url"]), regions.get_indexer(left["region"])] = left["days"].to_numpy()
-        rm[r_urls.get_indexer(right["url"]), regions.get_indexer(right["region"])] = right["days"].to_numpy()
-        ln = np.sqrt((lm * lm).sum(axis=1))
-        rn = np.sqrt((rm * rm).sum(axis=1))
-        sim = (lm @ rm.T) / np.outer(ln, rn)
-        lu, ru = np.asarray(l_urls), np.asarray(r_urls)
-        sim = np.where(lu[:, None] == ru[None, :], -np.inf, sim)
+            return pd.DataFrame({"direction": [], "similar": [], "similarity": []})
+        regions = pd.Index(sorted(set(pdf["region"])))
+        (lu, lm), (ru, rm) = matrix(left, regions), matrix(right, regions)
+        sim = (lm @ rm.T).round(12)
         out = [_top_k_rows(sim, lu, ru, k)]
-        if left_block != right_block:
+        if key[0] != key[1]:
             out.append(_top_k_rows(sim.T, ru, lu, k))
         return pd.concat(out, ignore_index=True)
 
@@ -89,24 +99,33 @@ def _block_top_k(k: int):
 
 
 def similar_tracks(rows: DataFrame, k: int = 5, min_days: int = 30, block_size: int = 2000, chart: str = TOP200) -> DataFrame:
-    """For each eligible url, the ``k`` other eligible urls with the most similar footprint."""
-    vec = footprints(rows, min_days, chart).checkpoint(eager=True)
-    urls = vec.select("url").distinct().count()
-    blocks = max(1, math.ceil(urls / block_size))
-    block = F.pmod(F.xxhash64("url"), F.lit(blocks)).cast("int")
-    with_block = vec.withColumn("_b", block)
-    # Each unordered pair of blocks (i <= j) meets once: a url of block b is the
+    """For each eligible url, the ``k`` other eligible urls with the most similar footprint; ties by url."""
+    urls = _directions(footprints(rows, min_days, chart)).checkpoint()
+    shapes = urls.where(F.col("url") == F.col("direction")).select("direction", F.inline("footprint"))
+    blocks = max(1, math.ceil(urls.where(F.col("url") == F.col("direction")).count() / block_size))
+    with_block = shapes.withColumn("_b", F.pmod(F.xxhash64("direction"), F.lit(blocks)).cast("int"))
+    # Each unordered pair of blocks (i <= j) meets once: a direction of block b is the
     # left side of pairs (b, j >= b) and the right side of pairs (i <= b, b).
     later = F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1)))
     earlier = F.explode(F.sequence(F.lit(0), F.col("_b")))
-    left = with_block.select("url", "region", "days", F.col("_b").alias("lb"), later.alias("rb"), F.lit(0).alias("side"))
-    right = with_block.select(
-        "url", "region", "days", earlier.alias("lb"), F.col("_b").alias("rb"), F.lit(1).alias("side")
+    cols = ("direction", "region", "share")
+    left = with_block.select(*cols, F.col("_b").alias("lb"), later.alias("rb"), F.lit(0).alias("side"))
+    right = with_block.select(*cols, earlier.alias("lb"), F.col("_b").alias("rb"), F.lit(1).alias("side"))
+    pairs = left.unionByName(right).groupBy("lb", "rb").applyInPandas(_block_top_k(k + 1), _PAIR_SCHEMA)
+
+    # A url among the first k + 1 of a direction lies in one of its first k + 1 directions
+    # (itself included) and is one of the first k + 1 urls there.
+    def first(df: DataFrame, group: str, *order) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return df.withColumn("_p", position).where(F.col("_p") <= k + 1).drop("_p")
+
+    near = first(pairs, "direction", F.desc("similarity"), F.asc("similar"))
+    leading = first(urls.select(F.col("direction").alias("similar"), F.col("url").alias("similar_url")), "similar", F.asc("similar_url"))
+    best = first(near.join(leading, "similar"), "direction", F.desc("similarity"), F.asc("similar_url"))
+    ranked = best.groupBy("direction").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("_s"), "similar_url"))).alias("_best")
     )
-    pairs = left.unionByName(right).groupBy("lb", "rb").applyInPandas(_block_top_k(k), _PAIR_SCHEMA)
-    w = Window.partitionBy("url").orderBy(F.desc("similarity"), F.asc("similar_url"))
-    return (
-        pairs.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select("url", "similar_url", "similarity", "position")
+    others = F.slice(F.filter("_best", lambda e: e["similar_url"] != F.col("url")), 1, k)
+    return urls.select("url", "direction").join(ranked, "direction").select("url", F.posexplode(others).alias("_i", "_e")).select(
+        "url", F.col("_e.similar_url").alias("similar_url"), (-F.col("_e._s")).alias("similarity"), (F.col("_i") + 1).alias("position")
     )

@@ -2,20 +2,20 @@
 
 The approximate operators keep bounded state per group: HyperLogLog++
 (``approx_count_distinct``), a quantile summary (``percentile_approx``) and a
-Misra-Gries frequent-items summary per partition. All merge across
-partitions, so each runs as one scan with map-side partial aggregation.
+frequent-items sketch (``approx_top_k``). All merge across partitions, so each
+runs as one scan with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.history import month_start
 from chartlake.schema import CHART_LENGTHS, TOP200
+from chartlake.session import with_known_size
 
 
 def approx_distinct_tracks(rows: DataFrame, rsd: float = 0.01, chart: str = TOP200) -> DataFrame:
@@ -42,75 +42,26 @@ def approx_stream_quantiles(rows: DataFrame, accuracy: int = 10000, chart: str =
     )
 
 
-_SUMMARY_SCHEMA = "item string, weight bigint, is_total boolean"
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary: at most ``capacity`` counters.
-
-    Every counter undercounts its item by at most n / (capacity + 1), n being
-    the partition's row count; the partition's total is emitted alongside.
-    Batches are first counted with pandas and folded in with the weighted
-    update, so the per-row work is vectorized.
-    """
-
-    def run(batches):
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            values = pdf["item"]
-            total += len(values)
-            counts = values.dropna().value_counts()
-            for item, c in counts.items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        out = pd.DataFrame(
-            {"item": list(counters.keys()), "weight": list(counters.values()), "is_total": False}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "weight": [total], "is_total": [True]})], ignore_index=True
-        ).astype({"weight": "int64", "is_total": "bool"})
-
-    return run
-
-
-def frequent_items(values: DataFrame, column: str, error: float) -> DataFrame:
-    """Misra-Gries frequent items of ``column`` with additive error at most ``error * N``.
-
-    Returns ``(item, approx_count, total)`` where ``total`` is N (all rows,
-    NULL values included) and each ``approx_count`` undercounts its item by
-    at most ``error * N``. Summaries of all partitions are summed by a grouped
-    aggregation, which keeps the error bound (each partition's bound adds up
-    to N / (capacity + 1)).
-    """
-    capacity = int(math.ceil(1.0 / error))
-    summaries = values.select(F.col(column).alias("item")).mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = (
-        summaries.groupBy("is_total", "item")
-        .agg(F.sum("weight").cast("bigint").alias("weight"))
-        .checkpoint(eager=True)
-    )
-    total = merged.where(F.col("is_total")).agg(F.sum("weight")).first()[0] or 0
-    return merged.where(~F.col("is_total")).select(
-        "item", F.col("weight").alias("approx_count"), F.lit(total).cast("bigint").alias("total")
-    )
-
-
 def approx_top_artists(
     rows: DataFrame, support: float = 0.005, error: float = 0.001, chart: str = TOP200
 ) -> DataFrame:
     """Artist credits holding at least ``support`` of all number-one slots, approximately.
 
     Every artist at or above ``support * N`` is reported, none below
-    ``(support - error) * N``, and counts are within ``error * N``.
+    ``(support - error) * N``, and counts are within ``error * N``, N being
+    all number-one rows. One scan fills a frequent-items sketch per task.
     """
     ones = rows.where((F.col("rank") == 1) & (F.col("chart") == chart))
-    items = frequent_items(ones, "artist", error)
-    return items.where(F.col("approx_count") >= (support - error) * F.col("total")).select(
-        F.col("item").alias("artist"), "approx_count"
+    # The sketch errs by at most 3.5 / size, so this size keeps it below a quarter of ``error``.
+    tracked = math.ceil(16 / error)
+    reported = math.ceil(1 / (support - error)) + 1
+    top = ones.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(artist, {reported}, {tracked}) FILTER (WHERE artist IS NOT NULL)").alias("top"),
     )
+    return top.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= (support - error / 2) * F.col("n")
+    ).select(F.col("t.item").alias("artist"), F.col("t.count").alias("approx_count"))
 
 
 def _fit_rows(rows: DataFrame, chart: str = TOP200) -> DataFrame:
@@ -151,12 +102,12 @@ def streams_rank_fit(rows: DataFrame, chart: str = TOP200) -> DataFrame:
 def stream_anomalies(rows: DataFrame, threshold: float = 1.0, chart: str = TOP200) -> DataFrame:
     """Rows whose ln(streams) is more than ``threshold`` away from their region's fitted line.
 
-    The per-region fit is small (one row per region); it is joined back with
-    a plain equi-join, which adaptive execution turns into a broadcast once
-    it has measured the fit's size.
+    The per-region fit is stored first, so that the planner knows its size and
+    broadcasts it (one row per region) instead of shuffling the chart rows.
     """
     base = _fit_rows(rows, chart)
     fit = streams_rank_fit(rows, chart).where(F.col("slope").isNotNull()).select("region", "intercept", "slope")
+    fit = with_known_size(fit, "rank-fit")
     joined = base.join(fit, "region")
     residual = F.col("_y") - (F.col("intercept") + F.col("slope") * F.col("_x"))
     return (

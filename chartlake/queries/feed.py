@@ -8,6 +8,7 @@ from chartlake.operators import feed as FD
 from chartlake.plans import jobs
 from chartlake.queries.sqltext import CLEANED_FEED_SQL, with_cleaned
 from chartlake.session import use_utc
+from chartlake.sinks.writers import ensure_database, overwrite_table_sink, qualified
 from chartlake.sources.tables import read_entries, read_feed
 
 DATABASE = "chartlake_upsert"
@@ -44,6 +45,14 @@ def feed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.feed_upsert_job(spark, read_feed(spark, data_dir), DATABASE)
 
 
+def chart_position_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chart position the feed ever stated, with the time it was valid, saved as a table."""
+    ensure_database(spark, DATABASE)
+    name = qualified(DATABASE, "chart_position_versions")
+    overwrite_table_sink(FD.chart_position_versions(_clean(spark, data_dir)), name)
+    return spark.table(name)
+
+
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 _DROPS = f"""WITH f AS ({CLEANED_FEED_SQL}),
@@ -99,3 +108,16 @@ rep AS (SELECT drop_id, count(*) AS repeated_ranks FROM (
 SELECT r.drop_id, r.chart_date, r.region, r.chart, r.received_at, r.rows, r.len - r.present AS missing_ranks,
   coalesce(rep.repeated_ranks, 0) AS repeated_ranks, r.out_of_range
 FROM r LEFT JOIN rep USING (drop_id)"""
+
+
+CHART_POSITION_VERSIONS_SQL = _DROPS + """, c AS (SELECT chart_date, region, chart, received_at, max(drop_id) AS drop_id
+  FROM d GROUP BY ALL),
+o AS (SELECT *, row_number() OVER w AS pos, lead(received_at) OVER w AS next_at FROM c
+  WINDOW w AS (PARTITION BY chart_date, region, chart ORDER BY received_at)),
+h AS (SELECT o.*, f.url, f.rank, f.streams FROM o JOIN f USING (drop_id) WHERE f.url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY drop_id, f.url ORDER BY f.rank NULLS LAST, f.streams DESC NULLS LAST) = 1),
+g AS (SELECT *, pos - row_number() OVER (PARTITION BY chart_date, region, chart, url, rank, streams ORDER BY pos) AS run
+  FROM h)
+SELECT chart_date, region, chart, url, rank, streams, min(received_at) AS valid_from,
+  arg_max_null(next_at, pos) AS valid_to
+FROM g GROUP BY chart_date, region, chart, url, rank, streams, run"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import history as H
+from chartlake.operators import lifecycle as L
 from chartlake.queries.sqltext import with_cleaned
 from chartlake.schema import TOP200, VIRAL50
 from chartlake.session import use_utc
@@ -96,6 +97,16 @@ def artist_regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.artist_regional_reach(_rows(spark, data_dir, TOP200))
 
 
+def debut_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each region's top200 debuts still charting after each week."""
+    return L.debut_survival(_rows(spark, data_dir, TOP200))
+
+
+def viral_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, how often tracks enter viral50 before top200, and by how many days."""
+    return L.viral_crossover(_rows(spark, data_dir, TOP200, VIRAL50))
+
+
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 DAILY_NUMBER_ONES_SQL = with_cleaned(
@@ -238,3 +249,29 @@ ARTIST_REGIONAL_REACH_SQL = with_cleaned(
   min(chart_date) AS first_date
 FROM cleaned WHERE chart = 'top200' AND artist IS NOT NULL GROUP BY artist"""
 )
+
+DEBUT_SURVIVAL_SQL = with_cleaned(
+    """, t AS (SELECT region, url, min(chart_date) AS debut, max(chart_date) AS last FROM cleaned
+  WHERE chart = 'top200' AND url IS NOT NULL AND region IS NOT NULL AND chart_date IS NOT NULL GROUP BY region, url),
+k AS (SELECT region, (last - debut) // 7 AS life, last < max(last) OVER (PARTITION BY region) AS over FROM t
+  QUALIFY debut > min(debut) OVER (PARTITION BY region)),
+w AS (SELECT region, unnest(range(max(life) + 1)) AS week FROM k GROUP BY region),
+n AS (SELECT w.region, w.week, count(*) AS at_risk, count(*) FILTER (WHERE k.life = w.week AND k.over) AS ended
+  FROM w JOIN k ON k.region = w.region AND k.life >= w.week GROUP BY w.region, w.week)
+SELECT region, week, at_risk, ended,
+  product(1 - ended / at_risk) OVER (PARTITION BY region ORDER BY week) AS survival FROM n"""
+)
+
+VIRAL_CROSSOVER_SQL = with_cleaned(
+    """, e AS (SELECT region, url, chart, min(chart_date) AS day FROM cleaned WHERE chart IN ('top200', 'viral50')
+  AND url IS NOT NULL AND region IS NOT NULL AND chart_date IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, day = min(day) OVER (PARTITION BY region, chart) AS unknown FROM e),
+t AS (SELECT region, url, min(day) FILTER (WHERE chart = 'viral50') AS v, min(day) FILTER (WHERE chart = 'top200') AS t
+  FROM k GROUP BY region, url HAVING NOT bool_or(unknown)),
+r AS (SELECT *, row_number() OVER (PARTITION BY region, v < t ORDER BY t - v) AS pos,
+  count(*) OVER (PARTITION BY region, v < t) AS n FROM t WHERE v IS NOT NULL)
+SELECT region, count(*) AS viral_tracks, count(*) FILTER (WHERE v < t) AS viral_first,
+  count(*) FILTER (WHERE v = t) AS same_day, count(*) FILTER (WHERE v > t) AS top200_first,
+  max(t - v) FILTER (WHERE v < t AND pos = ceil(n / 2)) AS median_lead_days
+FROM r GROUP BY region"""
+)

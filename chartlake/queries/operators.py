@@ -16,7 +16,7 @@ from chartlake.operators import filters as FL
 from chartlake.operators import reports as R
 from chartlake.queries.pipeline import SONG_REPORT_SQL
 from chartlake.queries.sqltext import TOKENS_SQL_LIST, day_sql, with_cleaned
-from chartlake.schema import CHART_FIELDS
+from chartlake.schema import CHART_FIELDS, GLOBAL_REGION, TOP200
 from chartlake.session import use_utc
 from chartlake.sources import sql as sql_source
 from chartlake.sources.tables import chart_rows, read_entries
@@ -51,13 +51,13 @@ def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_number_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows ranked first on the top200 chart, any region."""
     use_utc(spark)
-    return FL.filter_number_ones(chart_rows(spark, data_dir))
+    return FL.filter_number_ones(chart_rows(spark, data_dir, charts=[TOP200]))
 
 
 def filter_global_number_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows ranked first on the Global top200 chart."""
     use_utc(spark)
-    return FL.filter_global_number_ones(chart_rows(spark, data_dir))
+    return FL.filter_global_number_ones(chart_rows(spark, data_dir, charts=[TOP200], regions=[GLOBAL_REGION]))
 
 
 def order_by_top_count(spark: SparkSession, data_dir: str) -> DataFrame:

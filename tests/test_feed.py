@@ -3,7 +3,7 @@ from support import assert_same_multiset
 
 from chartlake.queries import feed as Q
 
-NAMES = ["late_drop_report", "delivery_latency_stats", "restatement_changes", "feed_upsert_job", "drop_completeness"]
+NAMES = ["late_drop_report", "delivery_latency_stats", "restatement_changes", "feed_upsert_job", "drop_completeness", "chart_position_versions"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -23,12 +23,15 @@ def test_upsert_twice_changes_nothing(spark, data_root):
     assert first == again
 
 
-def test_nearest_rank_on_skewed_group(spark):
-    from chartlake.operators.percentiles import nearest_rank
+def test_latency_ranks_on_skewed_region(spark):
+    from chartlake.operators.feed import delivery_latency_stats
 
-    # One group holding most rows, spread over many tasks.
-    rows = [("hot", float(i)) for i in range(5000)] + [("cold", float(i)) for i in range(7)] + [("cold", None)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
-    got = {r.g: r for r in nearest_rank(df, ["g"], "v", {"p50": 0.5, "p95": 0.95, "top": 1.0}).collect()}
-    assert (got["hot"].n, got["hot"].p50, got["hot"].p95, got["hot"].top) == (5000, 2499.0, 4749.0, 4999.0)
-    assert (got["cold"].n, got["cold"].p50, got["cold"].p95, got["cold"].top) == (7, 3.0, 6.0, 6.0)
+    # Made-up drops: one region delivers most of them, drop i of a region i hours after its day ended.
+    sizes = {"hot": 5000, "cold": 7}
+    rows = spark.range(5000).selectExpr("id", "explode(array('hot', 'cold')) AS region").where("region = 'hot' OR id < 7")
+    clean = rows.selectExpr(
+        "xxhash64(id, region) AS drop_id", "DATE'2021-01-01' AS chart_date", "region", "'top200' AS chart",
+        "timestamp_seconds(unix_date(DATE'2021-01-02') * 86400L + id * 3600) AS received_at",
+    )
+    got = {r.region: tuple(r)[1:] for r in delivery_latency_stats(clean).collect()}
+    assert got == {"hot": (sizes["hot"], 2499.0, 4749.0, 4999.0), "cold": (sizes["cold"], 3.0, 6.0, 6.0)}

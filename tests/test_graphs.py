@@ -107,22 +107,16 @@ SELECT url, region, count(*) FROM d WHERE url IN (SELECT url FROM e) GROUP BY ur
     for u, r, c in rows:
         m[ui[u], ri[r]] = c
     unit = m / np.linalg.norm(m, axis=1)[:, None]
-    sim = unit @ unit.T
+    sim = (unit @ unit.T).round(12)
+    np.fill_diagonal(sim, -np.inf)
     got = defaultdict(list)
     for r in Q.similar_tracks(spark, data_dir).collect():
-        got[r.url].append((r.position, r.similar_url, r.similarity))
-    assert set(got) == set(urls)
-    for u in urls[:300]:
-        s = sim[ui[u]].copy()
-        s[ui[u]] = -np.inf
-        best = s.max()
-        top = sorted(got[u])
-        assert [p for p, _, _ in top] == [1, 2, 3, 4, 5]
-        assert top[0][2] == pytest.approx(best, abs=1e-9)
-        for _, v, value in top:
-            assert value == pytest.approx(s[ui[v]], abs=1e-9)
-        fifth = top[-1][2]
-        assert (s > fifth + 1e-9).sum() <= 4
+        got[r.url].append((r.position, r.similar_url, round(r.similarity, 9)))
+    want = {
+        u: [(p + 1, urls[j], round(float(sim[i, j]), 9)) for p, j in enumerate(np.argsort(-sim[i], kind="stable")[:5])]
+        for i, u in enumerate(urls)
+    }
+    assert {u: sorted(rows) for u, rows in got.items()} == want
 
 
 def test_similar_tracks_blocks_agree_with_one_block(spark, data_root):

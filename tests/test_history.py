@@ -20,6 +20,8 @@ NAMES = [
     "rank_change_distribution",
     "rank_band_stream_share",
     "artist_regional_reach",
+    "debut_survival",
+    "viral_crossover",
 ]
 
 

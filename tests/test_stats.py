@@ -89,12 +89,12 @@ def test_approx_top_artists_meets_bounds(spark, data_root, sf):
         assert abs(est - counts[artist]) <= 0.001 * n
 
 
-def test_frequent_items_error_bound_on_skewed_input(spark):
-    from chartlake.operators.stats import frequent_items
-
-    # One hot value holding a third of the rows, the rest spread thin.
-    values = [("hot",)] * 3000 + [(f"v{i % 4000}",) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(values, "item string").repartition(7)
-    got = {r.item: (r.approx_count, r.total) for r in frequent_items(df, "item", 0.01).collect()}
-    assert got["hot"][1] == len(values)
-    assert abs(got["hot"][0] - 3000) <= 0.01 * len(values)
+def test_top_artists_bounds_on_skewed_input(spark):
+    from chartlake.operators.stats import approx_top_artists
+
+    # Made-up number ones: one artist holds a third of them, the rest are spread thin, some lack an artist.
+    names = ["hot"] * 3000 + [f"v{i % 4000}" for i in range(6000)] + [None] * 60
+    df = spark.createDataFrame([(n, 1, "top200") for n in names], "artist string, rank int, chart string").repartition(7)
+    got = approx_top_artists(df).collect()
+    assert [r.artist for r in got] == ["hot"]
+    assert abs(got[0].approx_count - 3000) <= 0.001 * len(names)
