@@ -12,9 +12,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from chartlake.functions.cleaning import DEFAULT_DATE_FORMAT
 from chartlake.plans import jobs
 from chartlake.plans.refresh import full_refresh
-from chartlake.schema import GLOBAL_REGION, TOP200
+from chartlake.schema import GLOBAL_REGION, NULL_TOKENS, TOP200
 from chartlake.session import use_utc
 
 
@@ -32,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--input", required=True, help="zip archives: a file, folder or glob")
     p.add_argument("--staging", required=True)
     p.add_argument("--max-rows-per-file", type=int, default=1_000_000)
+    p.add_argument("--date-format", default=DEFAULT_DATE_FORMAT, help="for example dd/MM/yyyy")
+    p.add_argument("--missing", nargs="*", default=NULL_TOKENS, help="texts that mean a missing value")
+    p.add_argument("--number-rows", action="store_true", help="stage each row's source position as an unnamed first column")
 
     p = sub.add_parser("load", help="staged CSV chunks -> day-partitioned fact table")
     p.add_argument("--staged-glob", required=True, help="for example s3://bucket/staged/*.csv")
@@ -66,7 +70,9 @@ def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = use_utc(SparkSession.builder.appName(f"chartlake-{args.job}").getOrCreate())
     if args.job == "ingest":
-        out = jobs.ingest_job(spark, args.input, args.staging, args.max_rows_per_file)
+        out = jobs.ingest_job(
+            spark, args.input, args.staging, args.max_rows_per_file, args.date_format, tuple(args.missing), args.number_rows
+        )
     elif args.job == "load":
         out = jobs.load_job(spark, args.staged_glob, args.database)
     elif args.job == "report":

@@ -15,15 +15,15 @@ failure starts from a clean slate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.cleaning import clean_chart_rows, partition_day
+from chartlake.functions.cleaning import DEFAULT_DATE_FORMAT, clean_chart_rows, partition_day
 from chartlake.operators import reports as R
 from chartlake.operators.feed import TRIPLE, clean_feed, current_feed_rows
 from chartlake.plans.storage import remove_own_output
-from chartlake.schema import CHART_FIELDS, GLOBAL_REGION, TOP200
-from chartlake.session import scratch_path, use_utc
+from chartlake.schema import CHART_FIELDS, GLOBAL_REGION, NULL_TOKENS, TOP200
+from chartlake.session import scratch_path, use_utc, with_known_size
 from chartlake.sinks.writers import (
     chunked_csv_sink,
     day_partitioned_table,
@@ -40,8 +40,12 @@ EXTERNAL_TABLE = "staged_chart_entries"
 QUARANTINE_TABLE = "rejected_archives"
 REPORT_NAMES = ("global_top_songs", "global_top_artists", "regional_top_songs", "regional_top_artists")
 # Day formats accepted when loading staged files: plain days, and days with a
-# midnight time as older staged chunks wrote them.
-STAGED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
+# midnight time as older staged chunks wrote them. Any other time fails the load.
+STAGED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd' 00:00:00'", "yyyy-MM-dd'T00:00:00'")
+# Staged files have had their missing values emptied, so no other text means missing there.
+STAGED_TOKENS = ("",)
+# What Spark's CSV reader calls the unnamed first column of numbered staged files.
+UNNAMED_COLUMN = "_c0"
 
 
 class RejectedInputError(ValueError):
@@ -64,29 +68,44 @@ def _persist_parse(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[D
 
 
 def read_staged(spark: SparkSession, staging_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Staged chunks read back by header name and cleaned again (no chart_date)."""
+    """Staged chunks read back by header name with their types (no chart_date)."""
     raw = csv_scan(spark, staging_dir, fields=keep + CHART_FIELDS)
-    out = clean_chart_rows(raw, date_format=STAGED_DATE_FORMATS, with_chart_date=False, keep=keep)
+    out = clean_chart_rows(raw, STAGED_TOKENS, STAGED_DATE_FORMATS, with_chart_date=False, keep=keep)
     return out.select(*[F.col(k).cast("bigint").alias(k) for k in keep], *CHART_FIELDS)
 
 
+def _numbered(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    """Parsed rows with ``row_number``, continuous over the archives in order of their names."""
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = archives.select("file_name", F.coalesce(F.sum("data_rows").over(before), F.lit(0)).alias("start"))
+    return rows.join(with_known_size(starts, "archive-starts"), "file_name").withColumn(
+        "row_number", F.col("start") + F.col("row_no")
+    )
+
+
 def ingest_job(
     spark: SparkSession,
     archive_paths: str | list[str],
     staging_dir: str,
     max_rows_per_file: int = 1_000_000,
+    date_format: str = DEFAULT_DATE_FORMAT,
+    tokens: tuple[str, ...] = NULL_TOKENS,
+    number_rows: bool = False,
 ) -> DataFrame:
     """Ingest zipped CSV exports into cleaned, staged CSV chunks; return them read back.
 
     Every archive must hold exactly one CSV member with the nine chart fields
     and valid values; otherwise the run fails with ``RejectedInputError`` and
     the previously staged files stay in place. On success the staging folder
-    is replaced as a whole.
+    is replaced as a whole. Exports may write days in another ``date_format``
+    and missing values as other ``tokens``. ``number_rows`` stages the
+    0-based source position of each row as a leading unnamed column, and
+    returns it as ``row_number``.
     """
     use_utc(spark)
     parsed, scratch = _persist_parse(spark, zipped_csv_scan(spark, archive_paths), "ingest-parse")
     try:
-        problems = validate_parsed(parsed).where(F.col("status") != "ok")
+        problems = validate_parsed(parsed, tokens, date_format).where(F.col("status") != "ok")
         if not problems.isEmpty():
             report = scratch_path(spark, "rejected-archives")
             problems.select("file_name", "reason").write.parquet(report)
@@ -94,10 +113,15 @@ def ingest_job(
             listed = ", ".join(f"{row['reason']} ({row['count']})" for row in reasons)
             raise RejectedInputError(f"rejected archives, nothing staged: {listed}; each is listed in {report}")
         rows = parsed.where(F.col("kind") == "row")
-        cleaned = clean_chart_rows(rows, with_chart_date=False)
-        chunked_csv_sink(_staged_form(cleaned), staging_dir, max_rows_per_file)
+        keep = ()
+        if number_rows:
+            rows, keep = _numbered(rows, parsed.where(F.col("kind") == "meta")), ("row_number",)
+        staged = _staged_form(clean_chart_rows(rows, tokens, date_format, with_chart_date=False, keep=keep), keep)
+        chunked_csv_sink(staged.withColumnRenamed("row_number", ""), staging_dir, max_rows_per_file)
     finally:
         remove_own_output(spark, scratch)
+    if number_rows:
+        return read_staged(spark, staging_dir, keep=(UNNAMED_COLUMN,)).withColumnRenamed(UNNAMED_COLUMN, "row_number")
     return read_staged(spark, staging_dir)
 
 
@@ -107,6 +131,7 @@ def load_job(
     database: str,
     fact_table: str = FACT_TABLE,
     external_table: str = EXTERNAL_TABLE,
+    tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> DataFrame:
     """Load staged CSV chunks through an external table into the fact table.
 
@@ -126,7 +151,7 @@ def load_job(
         raw = external.select(*CHART_FIELDS)
     else:
         raw = csv_scan(spark, staged_glob)
-    facts = clean_chart_rows(raw.hint("rebalance", "date"), date_format=STAGED_DATE_FORMATS)
+    facts = clean_chart_rows(raw.hint("rebalance", "date"), tokens, STAGED_DATE_FORMATS)
     day_partitioned_table(facts, qualified(database, fact_table), laid_out=True)
     return spark.table(qualified(database, fact_table))
 

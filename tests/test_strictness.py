@@ -1,6 +1,7 @@
 """Rules that must hold at the edges: exact text rules, whole replacement, damaged archives, long chains."""
 
 import io
+import os
 import zipfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.cleaning import parse_day_text, parse_int_text
 from chartlake.operators.graph import connected_components
+from chartlake.plans.jobs import RejectedInputError, ingest_job, load_job
 from chartlake.schema import CHART_FIELDS
 from chartlake.sinks.writers import day_partitioned_table, ensure_database
 from chartlake.sources.archives import parse_archive_table, validate_parsed
@@ -58,6 +60,52 @@ def test_unreadable_archives_do_not_stop_the_others(spark):
     assert found == {i: ("rejected", "unreadable") for i in range(4)} | {4: ("ok", None)}
 
 
+def test_malformed_members_are_told_from_short_rows(spark):
+    """Members written for the test: an open quote, a row too long, both without a column, a short row, a quoted line break."""
+    head, full = ",".join(CHART_FIELDS), "t,1,2021-01-01,a,u,r,c,x,5"
+    lacking = ",".join(CHART_FIELDS[:-1])
+    texts = [
+        f'{head}\n{full}\n"open,1', f"{head}\n{full},6\n", f'{lacking}\n"open', f"{lacking}\n{full}\n", f"{lacking}\nt,1\n",
+        f"{head}\n{full}\nt,1,2021-01-01\n{full}\n", f'{head}\n"t\n""2""",1,2021-01-01,a,u,r,c,x,5\n',
+    ]
+    table = spark.createDataFrame([(i, f"{i}.zip", bytearray(_zip(t))) for i, t in enumerate(texts)], "archive_id long, file_name string, payload binary")
+    parsed = parse_archive_table(table)
+    found = {r.archive_id: (r.reason, r.data_rows) for r in validate_parsed(parsed).collect()}
+    assert found == {i: ("malformed_csv", None) for i in range(4)} | {4: ("missing_column", 1), 5: (None, 3), 6: (None, 1)}
+    short = parsed.where("archive_id = 5 AND kind = 'row'").orderBy("row_no").collect()
+    assert [(r.row_no, r.title, r.streams) for r in short] == [(0, "t", "5"), (1, "t", None), (2, "t", "5")]
+
+
+def test_export_formats_are_parameters(spark, tmp_dir):
+    """Two exports made up for the test, with days as dd/MM/yyyy and '-' for missing values."""
+    def export(name, *rows):
+        with open(f"{tmp_dir}/in/{name}", "wb") as f:
+            f.write(_zip("\n".join([",".join(CHART_FIELDS), *rows]) + "\n"))
+
+    os.mkdir(f"{tmp_dir}/in")
+    options = {"date_format": "dd/MM/yyyy", "tokens": ("", "-"), "number_rows": True}
+    export("a.zip", "NA,1,31/12/2021,a,u,r,c,x,-", "None,-,-,a,u,r,c,x,7")
+    export("b.zip", "t,2,01/01/2022,-,u,r,c,x,8")
+    rows = ingest_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/staged", **options).orderBy("row_number").collect()
+    assert [(r.row_number, r.title, r.rank, r.date and r.date.day, r.artist, r.streams) for r in rows] == [
+        (0, "NA", 1, 31, "a", None), (1, "None", None, None, "a", 7), (2, "t", 2, 1, None, 8)
+    ]
+    facts = load_job(spark, f"{tmp_dir}/staged/*.csv", "formats", tokens=("",))
+    assert sorted(r.title for r in facts.collect()) == ["NA", "None", "t"]
+    export("c.zip", "t,1,2021-01-31,a,u,r,c,x,1")
+    with pytest.raises(RejectedInputError):
+        ingest_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/staged", **options)
+    assert load_job(spark, f"{tmp_dir}/staged/*.csv", "formats", tokens=("",)).count() == 3
+
+
+def test_time_of_day_fails_the_load(spark, tmp_dir):
+    for name, time in (("midnight", "00:00:00"), ("noon", "12:00:00")):
+        spark.createDataFrame([("t", "1", f"2021-01-01 {time}", *"aurcx", "5")], list(CHART_FIELDS)).write.option("header", True).csv(f"{tmp_dir}/{name}")
+    assert load_job(spark, f"{tmp_dir}/midnight/*.csv", "times").first().date.day == 1
+    with pytest.raises(Exception, match="not a valid day"):
+        load_job(spark, f"{tmp_dir}/noon/*.csv", "times")
+
+
 @pytest.mark.parametrize("length", [2, 40, 1500])
 def test_components_run_to_the_end_of_a_chain(spark, length):
     edges = spark.range(length - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
