@@ -1,5 +1,7 @@
 """Classifiers by held-out accuracy; benchmark, url and licence filters by small stated cases."""
 
+import textwrap
+
 from chartlake.llm import decontamination, licenses, quality, queries, toxicity, url_reputation
 
 
@@ -74,3 +76,24 @@ def test_licenses(spark):
         "a/b/c/LICENSE": ("Apache-2.0", "a/b/c/LICENSE"), "a/b/c/d.py": ("Apache-2.0", "a/b/c/LICENSE"), None: ("MIT", None), "top.py": (None, None),
     }
     assert licenses.scan_licenses(frame.where("false"), templates).count() == 0
+
+
+def test_licenses_of_headers_and_whole_files(spark):
+    full = dict(licenses.standard_templates()[:15])
+    headers = {name: text for name, text in licenses.HEADERS}
+    wrapped = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(text, 60))
+    owner = "Copyright (c) 2021 Some Owner"  # Owners and files are made up for the test.
+    files = [(f"{name}/LICENSE", f"{owner}\n\n{text}", name) for name, text in full.items()]
+    files += [(f"src/{name}.py", f"#!/bin/x\n# {owner}\n#\n{wrapped(text, '# ')}\nimport os\n\nrun(os)\n", name) for name, text in headers.items()]
+    files += [
+        ("src/mit.c", f"/*\n * Sorts numbers.\n *\n * {owner}\n *\n{wrapped(full['MIT'], ' * ')}\n */\nint main() {{}}\n", "MIT"),
+        ("src/bsd.js", f"/* {owner}\n{full['BSD-3-Clause']}*/\nlet a = 1\n", "BSD-3-Clause"),
+        ("src/short.py", "# Released under\n# the MIT License.\nimport os\n", "MIT"),
+        ("src/tag.c", "// SPDX-License-Identifier: mit\nint a;", "MIT"),
+        ("src/tag.html", "<!-- SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 -->", "GPL-2.0-only WITH Classpath-exception-2.0"),
+        ("src/prose.txt", "Drivers need a licence, and permission is hard to get.\n\nThe notice hung on the door.", None),
+    ]
+    templates = spark.createDataFrame(licenses.standard_templates(), "license string, text string")
+    frame = spark.createDataFrame([file[:2] for file in files], "path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(frame, templates).collect()}
+    assert got == {path: license for path, _, license in files}
