@@ -51,10 +51,11 @@ def benchmark_grams(benchmark: DataFrame, window: int, id_col: str, text_col: st
 def with_any_block(docs: DataFrame, wanted: DataFrame, shortest: int, id_col: str, text_col: str) -> DataFrame:
     """Keys ``doc`` of the rows that may hold a window: those that share an aligned block with one."""
     block = (shortest + 1) // 2
-    runs = F.transform(grams(F.split("loose", " "), block), lambda gram: gram["gram"])
+    # Lower case can depend on what follows a letter, so each word is lowered on its own on both sides.
+    runs = F.transform(grams(F.transform(F.split("exact", " "), F.lower), block), lambda gram: gram["gram"])
     blocks = wanted.select(F.explode(runs).alias("block")).distinct()
     blocks = F.broadcast(blocks) if blocks.limit(BROADCAST_UP_TO + 1).count() <= BROADCAST_UP_TO else blocks
-    found = words(F.lower(column(text_col)))
+    found = F.transform(words(column(text_col)), F.lower)
     starts = F.when(F.size("words") >= block, F.sequence(F.lit(1), F.size("words") - block + 1, F.lit(block)))
     each = F.transform(starts, lambda at: F.array_join(F.slice("words", at, F.lit(block)), " "))
     aligned = docs.select(row_key(id_col, text_col).alias("doc"), found.alias("words")).select("doc", F.explode(each).alias("block"))

@@ -52,6 +52,12 @@ def test_benchmark_hits(spark, odd_docs, no_docs):
     assert decontamination.drop_contaminated(docs, benchmark.where("false"), 4).count() == 4
 
 
+def test_benchmark_hits_in_upper_case_greek(spark):
+    benchmark = spark.createDataFrame([(1, "ΛΟΓΟΣ.ΑΒΓ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x ΛΟΓΟΣ.ΑΒΓ y"), (2, "ΛΟΓΟΣ ΑΒΓ"), (3, "ΛΟΓΟΣ")], "doc_id long, text string")
+    assert {r.doc.id: r.hits for r in decontamination.mark_contamination(docs, benchmark, 4).collect()} == {1: [1, 2], 2: [0, 1], 3: []}
+
+
 def test_urls(spark):
     urls = [("http://A.Example.net/en/1?x", None), ("http://b.net", None), ("x://c.net/#/en/", None), (None, None), ("no scheme", None)]
     urls += [("http://bad.org/1", 1)] * 60 + [("http://new.org/1", None)] + [(f"http://h{i}.com/", 0) for i in range(60)]
