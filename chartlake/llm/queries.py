@@ -94,6 +94,20 @@ URL_RULES = [
 ]
 
 
+#: Common second levels under which sites are registered, by country.
+SECOND_LEVELS = {
+    "ar": "com edu gob net org", "at": "ac co gv or", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "co": "com edu gov net org", "es": "com edu gob nom org", "gr": "com edu gov net org", "hk": "com edu gov idv net org",
+    "id": "ac co go net or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org res", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi kiwi maori net org school", "pe": "com edu gob net org", "ph": "com edu gov net org", "pk": "com edu gov net org",
+    "pl": "com edu gov info net org", "pt": "com edu gov org", "sa": "com edu gov net org", "sg": "com edu gov net org per", "th": "ac co go in net or",
+    "tr": "com edu gen gov net org web", "tw": "com edu gov idv net org", "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc police",
+    "vn": "com edu gov net org", "za": "ac co gov net org web",
+}
+PUBLIC_SUFFIXES = tuple(f"{second}.{top}" for top, seconds in SECOND_LEVELS.items() for second in seconds.split())
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page by its url.
 
@@ -103,7 +117,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(url_reputation.path_of(F.col("url")), r"/([0-9]{1,18})(\.html)?/?$", 1).try_cast("long")
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")).alias("bad"))
     pages = table(spark, data_dir, "pages").select("page_id", "url", shown.alias("doc_id")).join(labels, "doc_id", "left")
-    return url_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return url_reputation.judge_urls(pages, URL_RULES, suffixes=PUBLIC_SUFFIXES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def _prior(level: DataFrame, rate: Column) -> Column:
     """How many pages a prior weighs, from the spread of the groups' rates around ``rate`` (moments)."""
     n, k = F.sum("pages"), F.count(F.lit(1))
     spread = F.sum(F.col("pages") * F.pow(F.col("bad") / F.col("pages") - rate, 2))
-    between = (spread - (k - 1) * rate * (1 - rate)) / (n - F.sum(F.col("pages") * F.col("pages")) / n)
+    # A single group has no spread to learn from.
+    between = F.try_divide(spread - (k - 1) * rate * (1 - rate), n - F.sum(F.col("pages") * F.col("pages")) / n)
     weight = F.try_divide(rate * (1 - rate), between) - 1
     return F.coalesce(F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1e4), weight))), F.lit(1e4))
 
@@ -70,11 +71,11 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = (), margin:
     ``margin`` posterior standard deviations.
     """
     parts = F.split("host", r"\.")
-    long = F.lit(False)
-    for suffix in suffixes:
-        long = long | F.col("host").endswith("." + suffix)
-    size = F.when(long, 2).otherwise(1)
     tail = lambda n: F.array_join(F.slice(parts, F.greatest(F.lit(1), F.size(parts) - n + 1), n), ".")
+    size = F.lit(1)
+    for n in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        known = tail(n).isin([suffix for suffix in suffixes if suffix.count(".") + 1 == n])
+        size = F.when((F.size(parts) > n) & known, n).otherwise(size)
     hosts = stored(
         outcomes.groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
         .withColumn("suffix", tail(size)).withColumn("domain", tail(size + 1)),
@@ -95,21 +96,24 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = (), margin:
     )
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], most_bad: float = 0.3, url_col: str = "url", bad_col: str = "bad") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: list[Rule], most_bad: float = 0.3, url_col: str = "url", bad_col: str = "bad", suffixes: tuple[str, ...] = (),
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every page.
 
     The longest fitting rule decides. Elsewhere a page is blocked if the lower
     bound of its host's rate of bad pages exceeds ``most_bad``. ``bad_col``
     holds known outcomes (1 or 0) and is null for most pages. A url that is
     null or has no ``://`` has an empty host and path, which is a host like any
-    other. Input columns of the new names are replaced.
+    other. ``suffixes`` names the public suffixes of more than one part. Input
+    columns of the new names are replaced.
     """
     added = ("host", "path", "rule", "verdict")
     pages = pages.drop(*added)
     url = column(url_col)
     parsed = pages.select(packed(pages, set()).alias("row"), column(bad_col).cast("int").alias("bad"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = parsed.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)).join(
-        host_reputation(parsed.select("host", "bad")), "host", "left"
+        host_reputation(parsed.select("host", "bad"), suffixes), "host", "left"
     )
     by_host = F.when(F.col("lower") > most_bad, "block").otherwise("allow")
     return judged.select(

@@ -71,6 +71,14 @@ def test_urls(spark):
     assert url_reputation.judge_urls(pages.where("false"), queries.URL_RULES).count() == 0
 
 
+def test_sites_below_a_public_suffix_are_judged_apart(spark):
+    urls = [(f"http://h{i}.bad.co.uk/", 1) for i in range(60)] + [(f"http://h{i}.good{i % 9}.co.uk/", 0) for i in range(300)]
+    urls += [("http://new.bad.co.uk/", None), ("http://new.good1.co.uk/", None)]
+    pages = spark.createDataFrame(urls, "url string, bad int")
+    rows = url_reputation.judge_urls(pages, [], suffixes=queries.PUBLIC_SUFFIXES).where("bad is null").collect()
+    assert {r.host: r.verdict for r in rows} == {"new.bad.co.uk": "block", "new.good1.co.uk": "allow"}
+
+
 def test_licenses(spark):
     mit, apache = "code\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [("a/LICENSE", mit), ("a/b/x.py", "code"), ("a/b/y.py", apache), ("c/z.py", None), ("a/b/c/LICENSE", apache), ("a/b/c/d.py", ""), (None, mit), ("top.py", "a")]
