@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm import (
-    bpe, decontamination, quality, simhash, substring_dedup, suffix_dedup, token_counts, toxicity, url_reputation,
+    bpe, decontamination, quality, resampling, simhash, substring_dedup, suffix_dedup, token_counts, token_files, toxicity, url_reputation,
 )
+from chartlake.session import scratch_path
 
 TOXIC_FROM = 0.7
 MOST_TOKENS = 2048
+#: The id that ends each document in token files.
+END_ID = 1
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,5 +138,20 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
 
 
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's ids stand in newly written token files, and a checksum of what is read back."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    folder = scratch_path(spark, "token-files")
+    token_files.write_tokens(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=END_ID)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and a draw of one in twenty by it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, table(spark, data_dir, "benchmark"), percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _bytes(name: str) -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit("").cast("binary"))
