@@ -8,19 +8,29 @@
 - ``archive_ingest`` checks uploaded archives, quarantines the rejected ones
   with their reason and stages the rows of the accepted ones.
 
-Ingest validates every archive and value before it replaces the staged
-files; every write replaces its target as a whole, so a rerun after a
-failure starts from a clean slate.
+Ingest puts its staged files in force only once they are complete and every
+archive and value has proved valid; every write replaces its target as a
+whole, so a rerun after a failure starts from a clean slate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.cleaning import DEFAULT_DATE_FORMAT, clean_chart_rows, partition_day
+from chartlake.functions.cleaning import (
+    DEFAULT_DATE_FORMAT,
+    clean_chart_rows,
+    missing_to_null,
+    parse_day_text,
+    parse_int_text,
+    partition_day,
+)
 from chartlake.operators import reports as R
 from chartlake.operators.feed import TRIPLE, clean_feed, current_feed_rows
+from chartlake.plans.staging import current_files, make_current, new_run
 from chartlake.plans.storage import remove_own_output
 from chartlake.schema import CHART_FIELDS, GLOBAL_REGION, NULL_TOKENS, TOP200
 from chartlake.session import scratch_path, use_utc, with_known_size
@@ -32,8 +42,8 @@ from chartlake.sinks.writers import (
     qualified,
     replace_day_partitions,
 )
-from chartlake.sources.archives import parse_archive_table, validate_parsed, zipped_csv_scan
-from chartlake.sources.csv import csv_headers, csv_scan, external_csv_table
+from chartlake.sources.archives import parse_archive_table, validate_parsed, value_problems, zipped_csv_scan
+from chartlake.sources.csv import MalformedCsvError, csv_scan, external_csv_table
 
 FACT_TABLE = "fact_chart_entries"
 EXTERNAL_TABLE = "staged_chart_entries"
@@ -44,7 +54,7 @@ REPORT_NAMES = ("global_top_songs", "global_top_artists", "regional_top_songs",
 STAGED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd' 00:00:00'", "yyyy-MM-dd'T00:00:00'")
 # Staged files have had their missing values emptied, so no other text means missing there.
 STAGED_TOKENS = ("",)
-# What Spark's CSV reader calls the unnamed first column of numbered staged files.
+# What the unnamed first column of numbered staged files is called on reading.
 UNNAMED_COLUMN = "_c0"
 
 
@@ -68,8 +78,8 @@ def _persist_parse(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[D
 
 
 def read_staged(spark: SparkSession, staging_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Staged chunks read back by header name with their types (no chart_date)."""
-    raw = csv_scan(spark, staging_dir, fields=keep + CHART_FIELDS)
+    """The staged chunks in force read back by header name with their types (no chart_date)."""
+    raw = csv_scan(spark, current_files(spark, staging_dir), fields=keep + CHART_FIELDS)
     out = clean_chart_rows(raw, STAGED_TOKENS, STAGED_DATE_FORMATS, with_chart_date=False, keep=keep)
     return out.select(*[F.col(k).cast("bigint").alias(k) for k in keep], *CHART_FIELDS)
 
@@ -83,6 +93,42 @@ def _numbered(rows: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
+def stage_rows(
+    parsed: DataFrame,
+    staging_dir: str,
+    max_rows_per_file: int = 1_000_000,
+    date_format: str | Sequence[str] = DEFAULT_DATE_FORMAT,
+    tokens: Sequence[str] = NULL_TOKENS,
+    keep: Sequence[str] = (),
+) -> bool:
+    """Write parsed archive rows as staged files, and put them in force if all are valid; say whether they are.
+
+    Rows are parsed, checked, cleaned and written in one pass. Files of a run
+    with a malformed archive or a bad value are removed again.
+    """
+    spark, checks = parsed.sparkSession, Observation()
+    bad = F.col("status").isNotNull()
+    for _, problem in value_problems(tokens, date_format):
+        bad = bad | F.coalesce(problem, F.lit(False))
+    text = {f: missing_to_null(f, tokens) for f in CHART_FIELDS}
+    text |= {f: parse_int_text(text[f]) for f in ("rank", "streams")}
+    text["date"] = parse_day_text(text["date"], date_format).cast("string")
+    numbers = [F.col(k).alias("" if k == "row_number" else k) for k in keep]
+    rows = parsed.observe(checks, F.count_if(bad).alias("bad")).where(F.col("kind") == "row")
+    run = new_run(staging_dir)
+    try:
+        chunked_csv_sink(rows.select(*numbers, *[text[f].alias(f) for f in CHART_FIELDS]), run, max_rows_per_file)
+        valid = checks.get["bad"] == 0
+    except Exception:
+        remove_own_output(spark, run)
+        raise
+    if valid:
+        make_current(spark, run)
+    else:
+        remove_own_output(spark, run)
+    return valid
+
+
 def ingest_job(
     spark: SparkSession,
     archive_paths: str | list[str],
@@ -95,31 +141,26 @@ def ingest_job(
     """Ingest zipped CSV exports into cleaned, staged CSV chunks; return them read back.
 
     Every archive must hold exactly one CSV member with the nine chart fields
-    and valid values; otherwise the run fails with ``RejectedInputError`` and
-    the previously staged files stay in place. On success the staging folder
-    is replaced as a whole. Exports may write days in another ``date_format``
-    and missing values as other ``tokens``. ``number_rows`` stages the
-    0-based source position of each row as a leading unnamed column, and
-    returns it as ``row_number``.
+    and valid values; otherwise the run fails with ``RejectedInputError``.
+    Rows go straight from the archives to a new folder of staged files, which
+    replaces the previous one at once when it is complete: a run that fails or
+    is stopped leaves the previous files in force. Exports may write days in another
+    ``date_format`` and missing values as other ``tokens``. ``number_rows``
+    stages the 0-based source position of each row as a leading unnamed
+    column, and returns it as ``row_number``; for that, rows are counted first.
     """
     use_utc(spark)
-    parsed, scratch = _persist_parse(spark, zipped_csv_scan(spark, archive_paths), "ingest-parse")
-    try:
+    parsed = zipped_csv_scan(spark, archive_paths)
+    rows, keep = parsed, ()
+    if number_rows:
+        rows, keep = _numbered(parsed, parsed.where(F.col("kind") == "meta")), ("row_number",)
+    if not stage_rows(rows, staging_dir, max_rows_per_file, date_format, tokens, keep):
         problems = validate_parsed(parsed, tokens, date_format).where(F.col("status") != "ok")
-        if not problems.isEmpty():
-            report = scratch_path(spark, "rejected-archives")
-            problems.select("file_name", "reason").write.parquet(report)
-            reasons = spark.read.parquet(report).groupBy("reason").count().orderBy("reason").collect()
-            listed = ", ".join(f"{row['reason']} ({row['count']})" for row in reasons)
-            raise RejectedInputError(f"rejected archives, nothing staged: {listed}; each is listed in {report}")
-        rows = parsed.where(F.col("kind") == "row")
-        keep = ()
-        if number_rows:
-            rows, keep = _numbered(rows, parsed.where(F.col("kind") == "meta")), ("row_number",)
-        staged = _staged_form(clean_chart_rows(rows, tokens, date_format, with_chart_date=False, keep=keep), keep)
-        chunked_csv_sink(staged.withColumnRenamed("row_number", ""), staging_dir, max_rows_per_file)
-    finally:
-        remove_own_output(spark, scratch)
+        report = scratch_path(spark, "rejected-archives")
+        problems.select("file_name", "reason").write.parquet(report)
+        reasons = spark.read.parquet(report).groupBy("reason").count().orderBy("reason").collect()
+        listed = ", ".join(f"{row['reason']} ({row['count']})" for row in reasons)
+        raise RejectedInputError(f"rejected archives, nothing staged: {listed}; each is listed in {report}")
     if number_rows:
         return read_staged(spark, staging_dir, keep=(UNNAMED_COLUMN,)).withColumnRenamed(UNNAMED_COLUMN, "row_number")
     return read_staged(spark, staging_dir)
@@ -135,23 +176,18 @@ def load_job(
 ) -> DataFrame:
     """Load staged CSV chunks through an external table into the fact table.
 
-    The glob is registered again as an external table on every run, so new
-    files are seen. When all files share one header the table is read
-    directly; otherwise files are bound by name per header. Rows are cleaned,
-    given their ``chart_date`` and written partitioned by day, clustered by
+    The glob (or the files in force of a staging folder) is registered again as
+    one external table on every run, so new files are seen; each file is bound
+    by its own header. The job reads that table, cleans its rows, gives them
+    their ``chart_date`` and writes them partitioned by day, clustered by
     region, replacing the previous fact table.
     """
     use_utc(spark)
-    ensure_database(spark, database)
-    external = external_csv_table(spark, database, external_table, staged_glob)
-    if csv_headers(spark, staged_glob).select("header").distinct().limit(2).count() == 1:
-        missing = [f for f in CHART_FIELDS if f not in external.columns]
-        if missing:
-            raise RejectedInputError(f"staged files lack required column(s) {missing}")
-        raw = external.select(*CHART_FIELDS)
-    else:
-        raw = csv_scan(spark, staged_glob)
-    facts = clean_chart_rows(raw.hint("rebalance", "date"), tokens, STAGED_DATE_FORMATS)
+    try:
+        staged = external_csv_table(spark, database, external_table, current_files(spark, staged_glob))
+    except MalformedCsvError as problem:
+        raise RejectedInputError(f"nothing loaded: {problem}") from problem
+    facts = clean_chart_rows(staged.select(*CHART_FIELDS).hint("rebalance", "date"), tokens, STAGED_DATE_FORMATS)
     day_partitioned_table(facts, qualified(database, fact_table), laid_out=True)
     return spark.table(qualified(database, fact_table))
 
@@ -250,7 +286,9 @@ def archive_ingest(
             status.where(F.col("status") == "ok").select("archive_id"), "archive_id", "left_semi"
         )
         cleaned = clean_chart_rows(accepted, with_chart_date=False, keep=("archive_id", "row_no"))
-        chunked_csv_sink(_staged_form(cleaned, keep=("archive_id", "row_no")), staging_dir)
+        run = new_run(staging_dir)
+        chunked_csv_sink(_staged_form(cleaned, keep=("archive_id", "row_no")), run)
+        make_current(spark, run)
     finally:
         remove_own_output(spark, scratch)
         remove_own_output(spark, scratch + "-status")

@@ -21,3 +21,15 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``, which appears at once and whole; it must not exist yet."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()

@@ -2,8 +2,8 @@
 
 Every writer replaces its target (``overwrite``), so a rerun never appends
 to or mixes with an earlier run's output. Spark's file overwrite is not
-atomic, so the ingest job validates its input before it replaces the
-staged files, and later stages run only after earlier ones succeeded.
+atomic, so jobs write staged files to a new folder each time, and later
+stages run only after earlier ones succeeded.
 """
 
 from __future__ import annotations

@@ -116,11 +116,11 @@ def test_rerun_on_smaller_input_leaves_nothing_behind(spark, tmp_dir):
 def test_malformed_archive_fails_and_keeps_staged_files(spark, tmp_dir, members):
     _zip(f"{tmp_dir}/good", "charts.zip", {"charts.csv": GOLDEN_CSV})
     ingest_job(spark, f"{tmp_dir}/good", f"{tmp_dir}/staged")
-    before = sorted(glob.glob(f"{tmp_dir}/staged/*.csv"))
+    before = sorted(glob.glob(f"{tmp_dir}/staged/*/*.csv"))
     _zip(f"{tmp_dir}/bad", "charts.zip", members)
     with pytest.raises(RejectedInputError):
         ingest_job(spark, f"{tmp_dir}/bad", f"{tmp_dir}/staged")
-    assert sorted(glob.glob(f"{tmp_dir}/staged/*.csv")) == before
+    assert before and sorted(glob.glob(f"{tmp_dir}/staged/*/*.csv")) == before
     assert read_staged(spark, f"{tmp_dir}/staged").count() == 16
 
 
