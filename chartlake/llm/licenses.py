@@ -56,14 +56,22 @@ If a copy of the MPL was not distributed with this file, You can obtain one at h
     ],
 ]
 MENTIONS = r"(?i)licen[cs]|copyright|redistribut|warrant|permission|public domain|this software|\bnotice\b|misrepresent"
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
+#: Licence files by name, such as LICENSE, LICENCE.md, COPYING.LESSER, LICENSE-MIT or UNLICENSE; no source files.
+LICENSE_FILE = r"(?i)(^|/)(?:(?:un)?licen[cs]es?|copying)(?:\.(?:lesser|lib|mit|apache|bsd|gpl|mpl))?(?:[-_][\w-]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|html?))?$"
+#: The licence of files below a licence file that resembles no template.
+UNKNOWN = "unknown"
+#: What follows in a sentence that denies a licence.
+DENIED = r"(?i)\bnot\s+(?:\w+\s+)?(?:licen[cs]ed|released|published|available|distributed)\s+under\b[^.\n]*"
+#: Words around a licence's name in files that only name it.
+_AROUND_NAMES = r"(?i)\b(?:the|this|project|is|licen[cs]ed?|under|version)\b|[^\p{L}\p{N}.]+"
+_LONGEST_NAME = 200
 #: The identifier or expression of an SPDX tag that stands at the start of a line or comment.
 TAG = r"(?im)^[^\p{L}\p{N}\n]*(?:(?:dnl|rem)\b\W*)?SPDX-License-Identifier:[ \t]*([\w(][\w.+:() \t-]*[\w.+)])"
 #: Lines that only name the owner say nothing about the licence.
 OWNERS = r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|[\[<{(]?(?:\d{4}|year|yyyy))|\(c\)\s*\d{4}|©|all rights reserved)(?!.*licen[cs]e).*$"
 #: The last line of a comment, where other text follows at once.
 COMMENT_END = r"(?m)^(?:[ \t]*(?:#|//|--|;|%)[^\n]*|[^\n]*(?:\*/|-->)[ \t\r]*)\n(?![ \t]*(?:#|//|--|;|%))"
-BLANK_LINES = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
 #: Templates are few by nature; more than this many words of them are not broadcast.
 BROADCAST_UP_TO = 100_000
 
@@ -123,15 +131,19 @@ def resembling(texts: DataFrame, templates: DataFrame, least: float) -> DataFram
 def own_licenses(files: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     """``file, own`` for each of ``files(path, text)`` with a licence of its own; ``file`` is its path and text hash."""
     file = F.struct("path", F.xxhash64("text").alias("text_hash")).alias("file")
+    said = F.regexp_replace("part.text", DENIED, "")
     found = files.select(file, F.explode(parts(F.col("path"), F.col("text"))).alias("part")).select(
-        "file", "part.width", F.when(F.col("part.width") > 0, F.regexp_replace("part.text", OWNERS, "")).otherwise(F.col("part.text")).alias("text")
+        "file", "part.width", F.when(F.col("part.width") > 0, F.regexp_replace(said, OWNERS, "")).otherwise(said).alias("text")
     )
     found = stored(found.withColumn("key", F.md5("text")), "license-parts")
     judged = found.select("file", "width", "key").join(resembling(found.select("key", "text"), templates, least), "key").select("file", "width", "cosine", "license")
     names = F.broadcast(templates.select(F.col("license").alias("name")).distinct())
     tags = files.select(file, F.regexp_extract("text", TAG, 1).alias("tag")).where("tag != ''").join(names, F.lower("tag") == F.lower("name"), "left")
     stated = tags.select("file", F.lit(3).alias("width"), F.lit(1.0).alias("cosine"), F.coalesce("name", "tag").alias("license"))
-    return judged.unionByName(stated).groupBy("file").agg(F.max(F.struct("width", "cosine", "license")).alias("best")).select("file", F.col("best.license").alias("own"))
+    bare = lambda text: F.lower(F.regexp_replace(text, _AROUND_NAMES, ""))
+    named = files.where(F.col("path").rlike(LICENSE_FILE) & (F.length("text") <= _LONGEST_NAME)).select(file, bare("text").alias("bare"))
+    named = named.join(names, F.col("bare") == bare("name")).select("file", F.lit(2).alias("width"), F.lit(1.0).alias("cosine"), F.col("name").alias("license"))
+    return judged.unionByName(stated).unionByName(named).groupBy("file").agg(F.max(F.struct("width", "cosine", "license")).alias("best")).select("file", F.col("best.license").alias("own"))
 
 
 def folders(path: Column) -> Column:
@@ -146,17 +158,18 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path_col: str = "path"
     ``templates(license, text)`` holds the texts, headers and notices to look
     for. A file's own licence is the one its SPDX tag states, else that of the
     widest part with a cosine of at least ``least``: the whole licence file, a
-    passage, a line (among equals the most similar, then the last by name). ``license_from`` is the file's own path, the
-    licence file inherited from (ties: the first by path), or null where none is
+    passage, a line (among equals the most similar, then the last by name). Other files take the licence of the nearest folder above
+    that holds a licence file, which is ``unknown`` if none there is recognised. ``license_from`` is the file's own path, the
+    licence file inherited from (recognised ones first, then by path), or null where none is
     found. Files without a path inherit nothing; null texts hold no licence. Input columns of the
     new names are replaced; repeated rows each get their result.
     """
     files = files.drop("license", "license_from")
     plain = files.select(column(path_col).alias("path"), column(text_col).alias("text"))
     own = stored(own_licenses(plain, templates, least), "file-licenses")
-    holders = own.where(F.col("file.path").rlike(LICENSE_FILE)).groupBy(
-        F.regexp_replace("file.path", r"/?[^/]*$", "").alias("folder")
-    ).agg(F.min(F.struct(F.col("file.path").alias("holder"), F.col("own").alias("license"))).alias("held"))
+    named = plain.where(F.col("path").rlike(LICENSE_FILE)).select(F.struct("path", F.xxhash64("text").alias("text_hash")).alias("file"))
+    holder = F.struct(F.col("own").isNull().alias("unknown"), F.col("file.path").alias("holder"), F.coalesce("own", F.lit(UNKNOWN)).alias("license"))
+    holders = named.join(own, "file", "left").groupBy(F.regexp_replace("file.path", r"/?[^/]*$", "").alias("folder")).agg(F.min(holder).alias("held"))
     # Folders are far fewer than files: look up each folder once, then hand its answer to the files in it.
     parents = plain.select(F.regexp_replace("path", r"/?[^/]*$", "").alias("parent")).where("parent is not null").distinct()
     above = parents.select("parent", F.explode(folders(F.concat("parent", F.lit("/")))).alias("folder")).unionByName(parents.withColumn("folder", F.col("parent"))).distinct()

@@ -111,3 +111,22 @@ def test_licenses_of_headers_and_whole_files(spark):
     frame = spark.createDataFrame([file[:2] for file in files], "path string, text string")
     got = {r.path: r.license for r in licenses.scan_licenses(frame, templates).collect()}
     assert got == {path: license for path, _, license in files}
+
+
+def test_unusual_license_files(spark):
+    """Files written for the test: unrecognised terms, source files named like licences, denials, bare names, many blank lines."""
+    mit = "Released under the MIT License."
+    files = [
+        ("LICENSE", mit, "MIT", "LICENSE"), ("a.py", "x = 1", "MIT", "LICENSE"),
+        ("vendor/LICENSE", "All use needs a written contract with the owner.", "unknown", "vendor/LICENSE"), ("vendor/b/c.py", "x = 1", "unknown", "vendor/LICENSE"),
+        ("vendor/b/d.py", mit, "MIT", "vendor/b/d.py"),
+        ("tool/license_utils.py", "# Licensed under the Apache License, Version 2.0.", "Apache-2.0", "tool/license_utils.py"), ("tool/e.py", None, "MIT", "LICENSE"),
+        ("free/UNLICENSE", mit, "MIT", "free/UNLICENSE"), ("free/f.py", "", "MIT", "free/UNLICENSE"),
+        ("named/LICENSE.md", "# License\n\nApache 2.0\n", "Apache-2.0", "named/LICENSE.md"), ("named/g.py", "x", "Apache-2.0", "named/LICENSE.md"),
+        ("denied/LICENSE", "Not released under the MIT License.", "unknown", "denied/LICENSE"),
+        ("long.txt", "notice" + "\n" * 60_000 + "x\n \n" * 20_000 + mit, "MIT", "long.txt"),
+    ]
+    frame = spark.createDataFrame([f[:2] for f in files], "path string, text string")
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    got = {r.path: [r.license, r.license_from] for r in licenses.scan_licenses(frame, templates).collect()}
+    assert got == {path: result for path, _, *result in files}
