@@ -10,12 +10,10 @@ The files replaced stay where they are until the storage's own clean-up rules re
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.sinks.writers import table_location
+from chartlake.sinks.writers import days_folder, point_days_to
 
 TARGET_BYTES = 128 << 20
 
@@ -57,7 +55,7 @@ def compact_days(
     if None in days:
         chosen = chosen | F.col(day_col).isNull()
     parts = spark.createDataFrame([(day, row["needed"]) for day, row in days.items()], "day date, needed int")
-    folder = f"{table_location(spark, table)}-compacted/{uuid.uuid4().hex[:12]}"
+    folder = days_folder(spark, table)
     rows = spark.table(table).where(chosen).join(F.broadcast(parts), F.col(day_col).eqNullSafe(F.col("day")))
     rows = rows.repartition(day_col, F.pmod(F.xxhash64(cluster_col), "needed")).sortWithinPartitions(day_col, cluster_col)
     rows.drop("day", "needed").write.partitionBy(day_col).parquet(folder)
@@ -65,8 +63,5 @@ def compact_days(
     written = {row[day_col]: row["n"] for row in spark.read.schema(schema).parquet(folder).groupBy(day_col).agg(F.count("*").alias("n")).collect()}
     if written != {day: row["rows"] for day, row in days.items()}:
         raise RuntimeError(f"{table} changed while it was compacted; nothing was replaced")
-    for day in days:
-        value, name = ("null", "__HIVE_DEFAULT_PARTITION__") if day is None else (f"'{day}'", str(day))
-        spark.sql(f"ALTER TABLE {table} PARTITION ({day_col} = {value}) SET LOCATION '{folder}/{day_col}={name}'")
-    spark.catalog.refreshTable(table)
+    point_days_to(spark, table, folder, days, day_col)
     return list(days)

@@ -15,6 +15,7 @@ whole, so a rerun after a failure starts from a clean slate.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -296,23 +297,26 @@ def archive_ingest(
     return staged.withColumn("chart_date", partition_day("date"))
 
 
-def feed_upsert_job(spark: SparkSession, feed: DataFrame, database: str, fact_table: str = FACT_TABLE) -> DataFrame:
+def merge_feed(spark: SparkSession, feed: DataFrame, database: str, fact_table: str = FACT_TABLE) -> list[dt.date | None]:
     """Merge the chart feed into the fact table: each fed (day, region, chart) takes its current drop.
 
     Fact rows of a triple the feed delivers are replaced by the rows of that
     triple's current drop (one per distinct feed_id); all other rows stay,
-    repeats included. Only the day partitions the feed touches are read and
-    rewritten (dynamic partition overwrite); the merged days are checkpointed
-    first so the table is never read while it is being replaced. Applying
-    the same feed again gives the same table.
+    repeats included. Only the days the feed touches are read and replaced,
+    each at once. Applying the same feed again gives the same table. Returns
+    these days.
     """
     use_utc(spark)
     name = qualified(database, fact_table)
-    incoming = current_feed_rows(clean_feed(feed)).select(*spark.table(name).columns)
+    incoming = with_known_size(current_feed_rows(clean_feed(feed)).select(*spark.table(name).columns), "current-drops")
     triples = incoming.select(*TRIPLE).distinct()
-    days = triples.select("chart_date").distinct()
-    existing = spark.table(name).join(days, "chart_date", "left_semi")
-    kept = existing.join(triples, list(TRIPLE), "left_anti")
-    merged = kept.unionByName(incoming).checkpoint(eager=True)
-    replace_day_partitions(merged, name)
-    return spark.table(name)
+    days = [row["chart_date"] for row in triples.select("chart_date").distinct().collect()]
+    existing = spark.table(name).where(F.col("chart_date").isin(days))
+    replace_day_partitions(existing.join(triples, list(TRIPLE), "left_anti").unionByName(incoming), name)
+    return days
+
+
+def feed_upsert_job(spark: SparkSession, feed: DataFrame, database: str, fact_table: str = FACT_TABLE) -> DataFrame:
+    """Merge the chart feed into the fact table (see ``merge_feed``) and return the table."""
+    merge_feed(spark, feed, database, fact_table)
+    return spark.table(qualified(database, fact_table))

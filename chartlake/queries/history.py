@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators import history as H
 from chartlake.operators import lifecycle as L
+from chartlake.operators import periods as P
+from chartlake.operators.filters import filter_number_ones
 from chartlake.queries.sqltext import with_cleaned
 from chartlake.schema import TOP200, VIRAL50
 from chartlake.session import use_utc
+from chartlake.sinks.writers import ensure_database, overwrite_table_sink, qualified
 from chartlake.sources.tables import chart_rows
 
+DATABASE = "chartlake"
+
 
 def _rows(spark: SparkSession, data_dir: str, *charts: str) -> DataFrame:
     use_utc(spark)
@@ -107,6 +115,22 @@ def viral_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.viral_crossover(_rows(spark, data_dir, TOP200, VIRAL50))
 
 
+
+def period_leaders(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (7, 28, 91, 364)) -> DataFrame:
+    """Per region, the artists most often number one in the week, four weeks, quarter and year ending on each day.
+
+    The counts per block of days are saved as ``number_one_blocks``, which answers any other period too.
+    """
+    ensure_database(spark, DATABASE)
+    firsts = filter_number_ones(_rows(spark, data_dir, TOP200))
+    name = qualified(DATABASE, "number_one_blocks")
+    overwrite_table_sink(P.block_counts(firsts, ["region", "artist"]), name)
+    blocks = spark.table(name)
+    ends = blocks.where("level = 0").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first IS NOT NULL")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("day")).select(F.date_from_unix_date(F.col("day").cast("int")).alias("last_day"))
+    return P.period_leaders(blocks, days.withColumn("days", F.explode(F.array(*map(F.lit, lengths)))))
+
+
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 DAILY_NUMBER_ONES_SQL = with_cleaned(
@@ -275,3 +299,13 @@ SELECT region, count(*) AS viral_tracks, count(*) FILTER (WHERE v < t) AS viral_
   max(t - v) FILTER (WHERE v < t AND pos = ceil(n / 2)) AS median_lead_days
 FROM r GROUP BY region"""
 )
+
+PERIOD_LEADERS_SQL = with_cleaned(
+    """, firsts AS (SELECT chart_date, region, artist, count(*) AS n FROM cleaned
+  WHERE rank = 1 AND chart = 'top200' AND chart_date IS NOT NULL GROUP BY ALL),
+periods AS (SELECT CAST(unnest(generate_series(min(chart_date), max(chart_date), INTERVAL 1 DAY)) AS DATE) AS last_day FROM firsts),
+counts AS (SELECT last_day, days, region, artist, CAST(sum(n) AS BIGINT) AS top_count
+  FROM periods, (VALUES (7), (28), (91), (364)) AS l(days), firsts
+  WHERE chart_date <= last_day AND chart_date > last_day - days GROUP BY ALL)
+SELECT * FROM counts QUALIFY rank() OVER (PARTITION BY last_day, days, region ORDER BY top_count DESC) = 1"""
+)

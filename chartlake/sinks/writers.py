@@ -8,7 +8,9 @@ stages run only after earlier ones succeeded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,12 +112,50 @@ def overwrite_table_sink(df: DataFrame, table: str) -> None:
     _save_table(df.write.mode("overwrite").format("parquet"), df.sparkSession, table)
 
 
-def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date") -> None:
-    """Rewrite only the ``day_col`` partitions present in ``df``; other days stay as they are."""
+def replace_day_partitions(df: DataFrame, table: str, day_col: str = "chart_date", days: Sequence[dt.date | None] | None = None) -> None:
+    """Replace the ``day_col`` partitions present in ``df``; other days stay as they are.
+
+    ``days`` lists all days to replace, where some may have no rows left. ``df`` may
+    read ``table``: its rows go to a folder of their own, and then each day is
+    pointed there at once, so that a stopped run leaves every day whole.
+    """
     spark = df.sparkSession
-    cols = spark.table(table).columns
-    with overwrite_mode(spark, "dynamic"):
-        region_clustered(df.select(*cols), day_col).write.mode("overwrite").insertInto(table)
+    folder = days_folder(spark, table)
+    schema = spark.table(table).schema
+    region_clustered(df.select(*schema.names), day_col).write.partitionBy(day_col).parquet(folder)
+    written = {row[0] for row in spark.read.schema(schema).parquet(folder).select(day_col).distinct().collect()}
+    point_days_to(spark, table, folder, written, day_col)
+    for day in set(days or ()) - written:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({day_col} = {_day_literal(day)})")
+
+
+def days_folder(spark: SparkSession, table: str) -> str:
+    """A new folder beside ``table`` for days that are written anew."""
+    return f"{table_location(spark, table)}-days/{uuid.uuid4().hex[:12]}"
+
+
+def _day_literal(day: dt.date | None) -> str:
+    return "null" if day is None else f"'{day}'"
+
+
+def point_days_to(spark: SparkSession, table: str, folder: str, days: Iterable[dt.date | None], day_col: str = "chart_date") -> None:
+    """Let the catalog read ``days`` of ``table`` from ``folder``, one by one.
+
+    The files read before stay until the storage's own clean-up rules remove them.
+    """
+    for day in days:
+        value, name = _day_literal(day), "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        place = f"'{folder}/{day_col}={name}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({day_col} = {value}) LOCATION {place}")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({day_col} = {value}) SET LOCATION {place}")
+    spark.catalog.refreshTable(table)
+
+
+def replace_view(spark: SparkSession, database: str, view: str, select: str) -> None:
+    """Create or replace the catalog view ``database.view``, also where a table of that name is registered."""
+    if spark.catalog.tableExists(f"{database}.{view}") and spark.catalog.getTable(f"{database}.{view}").tableType != "VIEW":
+        spark.sql(f"DROP TABLE {qualified(database, view)}")  # tables are saved as external ones, so its files stay
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {select}")
 
 
 def qualified(database: str, table: str) -> str:
