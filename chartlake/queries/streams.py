@@ -15,6 +15,7 @@ from chartlake.queries.sqltext import CLEANED_FEED_SQL
 from chartlake.schema import FACT_FIELDS, TOP200
 from chartlake.session import scratch_path, use_utc
 from chartlake.streaming import feed as S
+from chartlake.streaming import publication
 
 FEED_FILE = "chart_feed.parquet"
 
@@ -113,6 +114,14 @@ def hourly_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
+def final_chart_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final rows of every chart of the feed that has closed; later deliveries go to a table of their own."""
+    published, late = scratch_path(spark, "published-charts"), scratch_path(spark, "late-drops")
+    publication.publish_closed_charts(_stream(spark, data_dir), published, scratch_path(spark, "published-charts-checkpoint"))
+    publication.set_late_drops_aside(_stream(spark, data_dir), late, scratch_path(spark, "late-drops-checkpoint"))
+    return spark.read.schema(publication.PUBLISHED_SCHEMA).parquet(published)
+
+
 _CURRENT = f"""WITH f AS ({CLEANED_FEED_SQL}),
 cur AS (SELECT chart_date, region, chart, arg_max(drop_id, (received_at, drop_id)) AS drop_id
   FROM (SELECT DISTINCT drop_id, chart_date, region, chart, received_at FROM f) GROUP BY ALL),
@@ -139,3 +148,9 @@ FROM k WHERE chart = 'top200' AND drop_id IN (SELECT drop_id FROM cur) GROUP BY
 HOURLY_FEED_VOLUME_SQL = """SELECT date_trunc('hour', CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS window_start,
   count(DISTINCT feed_id) AS rows,
   count(DISTINCT drop_id) AS drops, count(DISTINCT region) AS regions FROM chart_feed GROUP BY 1"""
+
+FINAL_CHART_PUBLICATION_SQL = f"""WITH f AS (SELECT *, CAST(chart_date + 8 AS TIMESTAMP) AS closed_at FROM ({CLEANED_FEED_SQL})),
+drops AS (SELECT drop_id, chart_date, region, chart, closed_at, max(received_at) AS received_at FROM f GROUP BY ALL),
+final AS (SELECT drop_id FROM drops WHERE received_at < closed_at AND closed_at <= (SELECT max(received_at) FROM f)
+  QUALIFY row_number() OVER (PARTITION BY chart_date, region, chart ORDER BY received_at DESC, drop_id DESC) = 1)
+SELECT feed_id, drop_id, closed_at, chart_date, region, chart, rank, title, artist, url, trend, streams FROM f JOIN final USING (drop_id)"""
