@@ -23,10 +23,14 @@ import hashlib
 import json
 import time
 from collections.abc import Callable
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartlake.plans.jobs import FACT_TABLE, ingest_job, load_job, report_job, saved_reports
+from chartlake.plans.jobs import FACT_TABLE, REPORT_NAMES, ingest_job, load_job, report_job, saved_reports
+from chartlake.plans.staging import current_files
 from chartlake.schema import GLOBAL_REGION, TOP200
 from chartlake.sinks.writers import qualified
 from chartlake.sources.fs import filesystem_for
@@ -35,18 +39,20 @@ STAGES = ("ingest", "load", "report")
 
 
 def input_fingerprint(spark: SparkSession, archive_paths: str | list[str], params: dict) -> str:
-    """A digest of the archives (path, size, modification time) and the job parameters."""
+    """A digest of the archives (path, size, modification time) and the job parameters.
+
+    Each archive is hashed where it is listed; only sums of the hashes leave Spark.
+    """
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .load(archive_paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
     )
-    entries = [[r["path"], r["length"], r["modificationTime"].isoformat()] for r in listing]
-    text = json.dumps({"files": entries, "params": params}, sort_keys=True)
+    file = ["path", "length", F.unix_micros("modificationTime")]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *file).cast("decimal(38,0)")).cast("string") for salt in ("a", "b")]
+    found = listing.agg(F.count("*"), *sums).first()
+    text = json.dumps({"files": list(found), "params": params}, sort_keys=True)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -54,8 +60,9 @@ class RunLog:
     """Append-only record of refresh runs and their completed stages.
 
     ``<root>/starts/<start>-<fingerprint>`` marks a run's start;
-    ``<root>/runs/<start>-<fingerprint>/<stage>.done`` a completed stage.
-    Nothing is ever deleted or overwritten.
+    ``<root>/runs/<start>-<fingerprint>/<stage>.done`` a completed stage, with
+    the place of its output as text. Nothing is ever deleted; a stage run again
+    notes its new output.
     """
 
     def __init__(self, root: str):
@@ -67,10 +74,10 @@ class RunLog:
         info = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/{folder}", allow_not_found=True))
         return sorted(i.base_name for i in info)
 
-    def _touch(self, path: str) -> None:
+    def _write(self, path: str, text: str = "") -> None:
         self.fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with self.fs.open_output_stream(path) as f:
-            f.write(b"")
+            f.write(text.encode())
 
     def resumable(self, fingerprint: str) -> str | None:
         """The latest run, if it was started with this fingerprint."""
@@ -79,14 +86,33 @@ class RunLog:
 
     def start(self, fingerprint: str) -> str:
         run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{fingerprint}"
-        self._touch(f"{self.root}/starts/{run}")
+        self._write(f"{self.root}/starts/{run}")
         return run
 
-    def done(self, run: str) -> set[str]:
-        return {n.removesuffix(".done") for n in self._names(f"runs/{run}") if n.endswith(".done")}
+    def done(self, run: str) -> dict[str, str]:
+        """Completed stages and the outputs noted for them."""
+        found = {}
+        for name in self._names(f"runs/{run}"):
+            if name.endswith(".done"):
+                with self.fs.open_input_file(f"{self.root}/runs/{run}/{name}") as f:
+                    found[name.removesuffix(".done")] = f.read().decode()
+        return found
+
+    def mark(self, run: str, stage: str, output: str) -> None:
+        self._write(f"{self.root}/runs/{run}/{stage}.done", output)
+
+
+def _outputs(spark: SparkSession, staging_dir: str, database: str) -> dict[str, str]:
+    """Where each stage's output is now: the staged files in force, and the data files of the tables."""
+
+    def files(*tables: str) -> str:
+        held = [qualified(database, table) for table in tables]
+        if not all(spark.catalog.tableExists(name.replace("`", "")) for name in held):
+            return "none"
+        listed = [spark.table(name).select(F.col("_metadata.file_path").alias("path")).distinct() for name in held]
+        return str(list(reduce(DataFrame.union, listed).agg(F.count("*"), F.sum(F.xxhash64("path").cast("decimal(38,0)"))).first()))
 
-    def mark(self, run: str, stage: str) -> None:
-        self._touch(f"{self.root}/runs/{run}/{stage}.done")
+    return {"ingest": current_files(spark, staging_dir), "load": files(FACT_TABLE), "report": files(*REPORT_NAMES)}
 
 
 def full_refresh(
@@ -109,18 +135,20 @@ def full_refresh(
     ``run_log`` folder, each run and each completed stage is recorded there;
     with ``resume`` as well, a run whose latest predecessor had the same
     archives and parameters skips the stages that predecessor completed and
-    continues from the first one it did not.
+    continues from the first one it did not, or whose output is no longer the one it left.
     """
     params = {
         "staging": staging_dir, "database": database, "region": region, "chart": chart,
         "rank": rank, "max_rows": max_rows_per_file,
     }
     log = RunLog(run_log) if run_log else None
-    run, completed = None, set()
+    run, completed = None, []
     if log is not None:
         fingerprint = input_fingerprint(spark, archive_paths, params)
         run = log.resumable(fingerprint) if resume else None
-        completed = log.done(run) if run else set()
+        if run:
+            noted, outputs = log.done(run), _outputs(spark, staging_dir, database)
+            completed = list(takewhile(lambda stage: noted.get(stage) == outputs[stage], STAGES))
         run = run or log.start(fingerprint)
 
     def step(stage: str, work: Callable[[], object]) -> None:
@@ -130,7 +158,7 @@ def full_refresh(
             on_stage(stage)
         work()
         if log is not None:
-            log.mark(run, stage)
+            log.mark(run, stage, _outputs(spark, staging_dir, database)[stage])
 
     step("ingest", lambda: ingest_job(spark, archive_paths, staging_dir, max_rows_per_file))
     step("load", lambda: load_job(spark, f"{staging_dir.rstrip('/')}/*.csv", database))

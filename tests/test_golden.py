@@ -303,6 +303,12 @@ def test_resume_continues_from_the_first_unfinished_stage(spark, tmp_dir):
                        run_log=log, resume=True)
     assert ran == ["report"]
     assert _reports(out) == clean
+    # A stage whose output was replaced since is run again, and so are those after it.
+    ran.clear()
+    spark.table("resumed.fact_chart_entries").limit(1).write.mode("append").insertInto("resumed.fact_chart_entries")
+    out = full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=ran.append,
+                       run_log=log, resume=True)
+    assert ran == ["load", "report"] and _reports(out) == clean
     # A completed run is not redone; a changed input starts from the beginning.
     ran.clear()
     full_refresh(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staged", "resumed", on_stage=ran.append,
