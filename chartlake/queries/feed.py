@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import feed as FD
+from chartlake.operators.changes import change_log
+from chartlake.operators.sheet import chart_sheet
 from chartlake.plans import jobs
 from chartlake.queries.sqltext import CLEANED_FEED_SQL, with_cleaned
 from chartlake.session import use_utc
 from chartlake.sinks.writers import ensure_database, overwrite_table_sink, qualified
-from chartlake.sources.tables import read_entries, read_feed
+from chartlake.sources.tables import chart_rows, read_entries, read_feed
 
 DATABASE = "chartlake_upsert"
+CHANGE_FIELDS = ("chart_date", "region", "chart", "rank", "url", "title", "artist", "trend", "streams")
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,21 @@ def chart_position_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rows of the fact table the feed removed or added, with their copies before and after, saved as a table."""
+    facts = feed_upsert_job(spark, data_dir)
+    name = qualified(DATABASE, "fact_changes")
+    overwrite_table_sink(change_log(chart_rows(spark, data_dir), facts, CHANGE_FIELDS), name)
+    return spark.table(name)
+
+
+def chart_sheet_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed chart of every day, with the feed merged into the history, saved as a table."""
+    name = qualified(DATABASE, "chart_sheet")
+    overwrite_table_sink(chart_sheet(feed_upsert_job(spark, data_dir)), name)
+    return spark.table(name)
+
+
 # SQL for the DuckDB cross-check (see chartlake.queries.sqltext).
 
 _DROPS = f"""WITH f AS ({CLEANED_FEED_SQL}),
@@ -121,3 +139,19 @@ g AS (SELECT *, pos - row_number() OVER (PARTITION BY chart_date, region, chart,
 SELECT chart_date, region, chart, url, rank, streams, min(received_at) AS valid_from,
   arg_max_null(next_at, pos) AS valid_to
 FROM g GROUP BY chart_date, region, chart, url, rank, streams, run"""
+
+_CHANGED = ", ".join(CHANGE_FIELDS)
+REFRESH_CHANGE_LOG_SQL = f"""WITH merged AS ({FEED_UPSERT_JOB_SQL}), history AS ({with_cleaned("SELECT * FROM cleaned")}),
+counts AS (SELECT {_CHANGED}, count(*) FILTER (WHERE old) AS old_copies, count(*) FILTER (WHERE NOT old) AS new_copies
+  FROM (SELECT *, true AS old FROM history UNION ALL SELECT *, false FROM merged) GROUP BY {_CHANGED})
+SELECT * FROM counts WHERE old_copies <> new_copies"""
+
+CHART_SHEET_BUILD_SQL = f"""WITH merged AS ({FEED_UPSERT_JOB_SQL}),
+m AS (SELECT * FROM merged WHERE chart IN ('top200', 'viral50') AND chart_date IS NOT NULL AND region IS NOT NULL AND url IS NOT NULL AND rank IS NOT NULL),
+b AS (SELECT chart_date, region, chart, url, min(rank) AS rank FROM m GROUP BY ALL),
+d AS (SELECT b.*, (SELECT min(title) FROM m WHERE m.chart_date = b.chart_date AND m.region = b.region AND m.chart = b.chart AND m.url = b.url AND m.rank = b.rank) AS title,
+  (SELECT min(artist) FROM m WHERE m.chart_date = b.chart_date AND m.region = b.region AND m.chart = b.chart AND m.url = b.url AND m.rank = b.rank) AS artist FROM b)
+SELECT d.*, p.rank AS previous_rank, min(d.rank) OVER w AS peak_rank, count(*) OVER w AS days_on_chart,
+  CASE WHEN count(*) OVER w = 1 THEN 'NEW' WHEN p.rank IS NULL THEN 'RETURN' ELSE 'STAYED' END AS status
+FROM d LEFT JOIN b p ON p.chart_date = d.chart_date - 1 AND p.region = d.region AND p.chart = d.chart AND p.url = d.url
+WINDOW w AS (PARTITION BY d.region, d.chart, d.url ORDER BY d.chart_date)"""
