@@ -14,9 +14,12 @@ from pyspark.sql import SparkSession
 
 from chartlake.functions.cleaning import DEFAULT_DATE_FORMAT
 from chartlake.plans import jobs
+from chartlake.plans.compaction import TARGET_BYTES, compact_days
+from chartlake.plans.inferred import ingest_inferred
 from chartlake.plans.refresh import full_refresh
 from chartlake.schema import GLOBAL_REGION, NULL_TOKENS, TOP200
 from chartlake.session import use_utc
+from chartlake.sinks.writers import qualified
 
 
 def _report_args(p: argparse.ArgumentParser) -> None:
@@ -34,6 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--staging", required=True)
     p.add_argument("--max-rows-per-file", type=int, default=1_000_000)
     p.add_argument("--date-format", default=DEFAULT_DATE_FORMAT, help="for example dd/MM/yyyy")
+    p.add_argument("--infer-dates", action="store_true", help="find each export's date format, refusing those that could be read in two ways")
+    p.add_argument("--database", default="charts", help="with --infer-dates, where the formats found are saved")
     p.add_argument("--missing", nargs="*", default=NULL_TOKENS, help="texts that mean a missing value")
     p.add_argument("--number-rows", action="store_true", help="stage each row's source position as an unnamed first column")
 
@@ -41,6 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--staged-glob", required=True, help="for example s3://bucket/staged/*.csv")
     p.add_argument("--database", default="charts")
 
+    p = sub.add_parser("compact", help="merge the small files in the days of a table")
+    p.add_argument("--database", default="charts")
+    p.add_argument("--table", default=jobs.FACT_TABLE)
+    p.add_argument("--file-bytes", type=int, default=TARGET_BYTES)
+
     p = sub.add_parser("report", help="fact table -> the four number-one report tables")
     p.add_argument("--database", default="charts")
     p.add_argument("--fact-table", default=jobs.FACT_TABLE)
@@ -69,7 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = use_utc(SparkSession.builder.appName(f"chartlake-{args.job}").getOrCreate())
-    if args.job == "ingest":
+    if args.job == "compact":
+        days = compact_days(spark, qualified(args.database, args.table), args.file_bytes)
+        print(f"compact: {len(days)} days")
+        return
+    if args.job == "ingest" and args.infer_dates:
+        out = ingest_inferred(spark, args.input, args.staging, args.database, tokens=tuple(args.missing))
+    elif args.job == "ingest":
         out = jobs.ingest_job(
             spark, args.input, args.staging, args.max_rows_per_file, args.date_format, tuple(args.missing), args.number_rows
         )

@@ -326,7 +326,9 @@ def test_command_line_runs_each_stage(spark, tmp_dir):
 
     _zip(f"{tmp_dir}/landing", "charts.zip", {"charts.csv": GOLDEN_CSV})
     main(["ingest", "--input", f"{tmp_dir}/landing", "--staging", f"{tmp_dir}/staged"])
+    main(["ingest", "--input", f"{tmp_dir}/landing", "--staging", f"{tmp_dir}/staged", "--infer-dates", "--database", "cli_db"])
     main(["load", "--staged-glob", f"{tmp_dir}/staged/*.csv", "--database", "cli_db"])
+    main(["compact", "--database", "cli_db"])
     main(["report", "--database", "cli_db"])
     got = _reports(spark.table("cli_db.global_top_songs").withColumn("report", F.lit("global_top_songs"))
                    .unionByName(spark.table("cli_db.global_top_artists").withColumn("report", F.lit("global_top_artists")),
