@@ -66,52 +66,62 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.raw(words, known) + self.offset, -60, 60))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int, penalty: float) -> np.ndarray:
-    """Weights (the last one constant) by Nesterov's accelerated gradient descent."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    rate = 4 * len(x) / max(1e-9, float((x**2).sum()))
-    y = y.astype(x.dtype)
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+@dataclass(frozen=True)
+class Sparse:
+    """A matrix of few non-zero entries, as their rows, columns and values."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
+
+    def back(self, errors: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, self.value * errors[self.row], self.shape[1])
+
+
+def _logistic(x: Sparse, y: np.ndarray, used: np.ndarray, steps: int, penalty: float) -> np.ndarray:
+    """Weights (the last one constant) fitted on the ``used`` rows by Nesterov's accelerated gradient descent."""
+    count = int(used.sum())
+    rate = 4 * count / (float((x.value[used[x.row]] ** 2).sum()) + count)
+    weights = ahead = np.zeros(x.shape[1] + 1)
     for step in range(steps):
-        slope = (1 / (1 + np.exp(-np.clip(x @ ahead, -60, 60))) - y) @ x / len(x) + penalty * ahead
-        moved = (ahead - rate * slope).astype(x.dtype)
-        ahead, weights = (moved + step / (step + 3) * (moved - weights)).astype(x.dtype), moved
+        chance = 1 / (1 + np.exp(-np.clip(x.times(ahead[:-1]) + ahead[-1], -60, 60)))
+        error = np.where(used, chance - y, 0)
+        moved = ahead - rate * (np.append(x.back(error), error.sum()) / count + penalty * ahead)
+        ahead, weights = moved + step / (step + 3) * (moved - weights), moved
     return weights
 
 
 def train(texts: list[str], good: np.ndarray) -> Model:
-    """Fit on four fifths of the texts, calibrate on the rest."""
-    split = [text.encode().split() for text in texts]
+    """Fit on four fifths of the texts, calibrate on the rest.
+
+    Every n-gram bucket seen has a weight. Shares are scaled to a common size,
+    less so for rare buckets, which the penalty then keeps small.
+    """
     known = Remembered(lambda word: (np.fromiter(word_buckets(word), np.int64), crc32(word)), limit=50_000)
+    found, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for words in (text.encode().split() for text in texts):
+        buckets = np.concatenate([*(known[word][0] for word in words), pair_buckets(words, known)]) if words else np.zeros(0, np.int64)
+        seen, times = np.unique(buckets, return_counts=True)
+        found.append(seen)
+        shares.append(times / max(1, len(words)))
     fitted = np.arange(len(texts)) % 5 != 4
-    # Only buckets whose mean weight differs between the classes enter the fit.
-    sums = np.zeros((2, 2, BUCKETS))
-    rows = []
-    for words, label, used in zip(split, good, fitted, strict=True):
-        buckets = np.concatenate([np.zeros(0, np.int64), *(known[word][0] for word in words), pair_buckets(words, known)]) if words else np.zeros(0, np.int64)
-        found, times = np.unique(buckets, return_counts=True)
-        share = (times / max(1, len(words))).astype(np.float32)
-        rows.append((found.astype(np.int32), share))
-        if used:
-            sums[label, 0, found] += share
-            sums[label, 1, found] += share**2
-    count = np.array([max(1, int((good[fitted] == label).sum())) for label in (0, 1)])[:, None]
-    mean = sums[:, 0] / count
-    spread = np.maximum(sums[:, 1] / count - mean**2, 0) / count
-    gap = np.abs(mean[1] - mean[0]) / np.sqrt(spread.sum(axis=0) + 1e-9)
-    kept = np.sort(np.argsort(-gap, kind="stable")[:2_048])
-    scale = 1 / np.sqrt(sums[:, 1, kept].sum(axis=0) / count.sum() + 1e-6)
-    x = np.zeros((len(rows), len(kept)), np.float32)
-    for row, (found, share) in zip(x, rows, strict=True):
-        _, ours, theirs = np.intersect1d(kept, found, assume_unique=True, return_indices=True)
-        row[ours] = share[theirs] * scale[ours]
-    fit_on = _logistic(x[fitted], good[fitted], 300, 1e-3)
-    weights = np.zeros(BUCKETS)
-    weights[kept] = fit_on[:-1] * scale
-    raw = (x @ fit_on[:-1])[~fitted]
+    owner = np.repeat(np.arange(len(texts)), [len(seen) for seen in found[1:]])
+    bucket, share = np.concatenate(found), np.concatenate(shares)
+    scale = 1 / np.sqrt(np.bincount(bucket, share**2 * fitted[owner], BUCKETS) / fitted.sum() + 1e-6)
+    x = Sparse(owner, bucket, share * scale[bucket], (len(texts), BUCKETS))
+    weights = _logistic(x, good, fitted, 150, 1e-3)
+    raw = x.times(weights[:-1])[~fitted]
     unit = max(1e-9, float(raw.std())) if len(raw) else 1.0
-    line = _logistic(raw[:, None] / unit, good[~fitted], 500, 1e-3) if len(set(good[~fitted].tolist())) == 2 else np.array([unit, fit_on[-1]])
-    return Model(weights, float(line[0] / unit), float(line[1]))
+    if len(set(good[~fitted].tolist())) == 2:
+        rest = np.arange(len(raw))
+        slope, offset = _logistic(Sparse(rest, 0 * rest, raw / unit, (len(raw), 1)), good[~fitted], rest >= 0, 500, 1e-3)
+    else:
+        slope, offset = unit, weights[-1]
+    return Model(weights[:-1] * scale, float(slope / unit), float(offset))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",

@@ -23,9 +23,9 @@ BUCKETS = 1 << 16
 DIMENSIONS = 8
 #: At most this many labelled rows of each class (clean, toxic) are used for training.
 ROWS_PER_CLASS = (4_000, 1_500)
-#: Subwords enter the model if their share of texts differs between the classes by
-#: this many standard errors; the most telling ones, if there are more than the limit.
-LEAST_SIGNIFICANCE, MOST_SUBWORDS = 5.0, 4_096
+#: A subword whose share of texts differs between the classes by this many standard
+#: errors counts half; ``SHARPNESS`` says how fast that weight rises with the evidence.
+HALF_TRUSTED, SHARPNESS = 4.0, 6
 
 
 def words_of(text: str) -> list[str]:
@@ -71,8 +71,11 @@ def features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def telling(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
-    """Buckets found in clearly different shares of toxic and clean texts."""
+def trust(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
+    """For every bucket a weight from 0 to 1: how clearly its share of texts differs between the classes.
+
+    It regularises training. A rare subword keeps its embedding, but a few texts move it little.
+    """
     with_toxic, with_clean = (
         np.bincount(np.concatenate([row[0] for row, label in zip(rows, toxic, strict=True) if label == wanted]), minlength=BUCKETS)
         for wanted in (1, 0)
@@ -80,46 +83,52 @@ def telling(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.
     n1, n0 = int(toxic.sum()), int((1 - toxic).sum())
     pooled = (with_toxic + with_clean + 1) / (n1 + n0 + 2)
     gap = np.abs(with_toxic / n1 - with_clean / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0))
-    best = np.argsort(-gap, kind="stable")[:MOST_SUBWORDS]
-    return np.sort(best[gap[best] >= LEAST_SIGNIFICANCE])
+    return gap**SHARPNESS / (gap**SHARPNESS + HALF_TRUSTED**SHARPNESS)
 
 
 def train(texts: list[str], toxic: np.ndarray, epochs: int = 10, rate: float = 0.02, batch: int = 64, gain: float = 100.0) -> Model:
     """Fit embeddings and softmax together by Adam on the cross-entropy of whole texts.
 
+    Every subword seen has an embedding; a step updates those of its own texts.
     ``gain`` scales text vectors, as a few telling words weigh little in a mean.
     """
     rng = np.random.default_rng(7)
     rows = features(texts)
-    kept = telling(rows, toxic)
-    shares = np.zeros((len(rows), len(kept)), np.float32)
-    for share, (buckets, weights) in zip(shares, rows, strict=True):
-        _, ours, theirs = np.intersect1d(kept, buckets, assume_unique=True, return_indices=True)
-        share[ours] = gain * weights[theirs]
-    embedding = rng.normal(0, 0.1, (len(kept), DIMENSIONS))
+    scale = gain * trust(rows, toxic)
+    embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = np.vstack([rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros((1, 2))])
     moments = [np.zeros_like(parameter) for parameter in (embedding, embedding, softmax, softmax)]
+    column_of = np.zeros(BUCKETS, np.int64)
     step = 0
     for epoch in range(epochs):
         order = rng.permutation(len(rows))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
-            mean = np.hstack([shares[chosen] @ embedding, np.ones((len(chosen), 1))])
+            found = np.concatenate([rows[i][0] for i in chosen])
+            column_of[found] = 1
+            used = np.flatnonzero(column_of)
+            column_of[used] = np.arange(len(used))
+            shares = np.zeros((len(chosen), len(used)))
+            owner = np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen])
+            shares[owner, column_of[found]] = np.concatenate([rows[i][1] for i in chosen]) * scale[found]
+            column_of[used] = 0
+            mean = np.hstack([shares @ embedding[used], np.ones((len(chosen), 1))])
             logits = mean @ softmax
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(chosen)), toxic[chosen]] -= 1
             error /= len(chosen)
-            slopes = (shares[chosen].T @ (error @ softmax[:-1].T), mean.T @ error)
+            slopes = (shares.T @ (error @ softmax[:-1].T), mean.T @ error)
             step += 1
             now = rate * (1 - epoch / epochs)
-            for k, (parameter, slope) in enumerate(zip((embedding, softmax), slopes, strict=True)):
+            for k, (parameter, slope, part) in enumerate(zip((embedding, softmax), slopes, (used, slice(None)), strict=True)):
                 first, second = moments[2 * k], moments[2 * k + 1]
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope**2 - second)
-                parameter -= now * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    pull = gain * embedding @ (softmax[:-1, 1] - softmax[:-1, 0])
-    return Model(dict(zip(kept.tolist(), pull.tolist(), strict=True)), float(softmax[-1, 1] - softmax[-1, 0]))
+                first[part] += 0.1 * (slope - first[part])
+                second[part] += 0.01 * (slope**2 - second[part])
+                parameter[part] -= now * (first[part] / (1 - 0.9**step)) / (np.sqrt(second[part] / (1 - 0.99**step)) + 1e-8)
+    pull = scale * (embedding @ (softmax[:-1, 1] - softmax[:-1, 0]))
+    seen = np.unique(np.concatenate([row[0] for row in rows]))
+    return Model(dict(zip(seen.tolist(), pull[seen].tolist(), strict=True)), float(softmax[-1, 1] - softmax[-1, 0]))
 
 
 def fit(
@@ -141,7 +150,7 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
     named ``score`` is replaced.
     """
     docs = docs.drop("score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MOST_SUBWORDS numbers
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most BUCKETS numbers
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

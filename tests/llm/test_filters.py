@@ -2,6 +2,8 @@
 
 import textwrap
 
+import numpy as np
+
 from chartlake.llm import decontamination, licenses, quality, queries, toxicity, url_reputation
 
 
@@ -15,19 +17,28 @@ def test_toxicity_on_held_out_labels(spark, data_root, odd_docs, no_docs):
     data = f"{data_root}/sf0.1"
     labels = queries.table(spark, data, "labels").where(queries.held_out("doc_id")).selectExpr("doc_id", "toxic label")
     caught, wrong = _accuracy(queries.toxicity_scores(spark, data), labels, "predicted")
-    assert caught > 0.75 and wrong < 0.01
+    assert caught > 0.8 and wrong < 0.006
     model = toxicity.fit(queries.table(spark, data, "documents"), queries.table(spark, data, "labels"))
     assert all(0 <= r.score <= 1 for r in toxicity.score_texts(odd_docs, model).collect())
     assert toxicity.score_texts(no_docs, model).count() == 0
     assert toxicity.fit(no_docs, queries.table(spark, data, "labels")).pull == {}
 
 
+def test_rare_subwords_count():
+    """Texts made up for the test: one toxic text alone holds a word that no other text has."""
+    texts = ["you are a vile one today"] * 30 + ["you zorblax"] + ["we are at the lake today"] * 60
+    model = toxicity.train(texts, np.array([1] * 31 + [0] * 60))
+    assert set().union(*(toxicity.subwords(word) for text in texts for word in text.split())) == model.pull.keys()
+    assert model.word("vile") > model.word("zorblax") > 0 > model.word("lake")
+    assert model.word("ville") > 0
+
+
 def test_quality_on_held_out_labels(spark, data_root, odd_docs, no_docs):
     data = f"{data_root}/sf0.1"
     labels = queries.table(spark, data, "labels").where(queries.held_out("doc_id")).selectExpr("doc_id", "quality label")
     judged = queries.quality_verdicts(spark, data).where("not base_failed")
     good, poor = _accuracy(judged, labels, "kept")
-    assert good > 0.98 and poor < 0.45
+    assert good > 0.99 and poor < 0.1
     model = quality.fit(no_docs, queries.table(spark, data, "labels"))
     rows = quality.judge(odd_docs, model).orderBy("row").collect()
     assert [r.n_words for r in rows] == [5, 0, 0, 0, 1, 3, 3, 5, 1, 9_000] and not any(r.kept for r in rows)
