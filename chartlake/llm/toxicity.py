@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -51,7 +52,7 @@ class Model:
     def word(self, word: str) -> float:
         """The mean over the word's subwords."""
         buckets = subwords(word)
-        return sum(self.pull[bucket] for bucket in buckets & self.pull.keys()) / len(buckets)
+        return sum(map(self.pull.get, buckets, repeat(0.0))) / len(buckets)
 
     def score(self, words: list[str], known: Remembered) -> float:
         mean = sum(map(known.__getitem__, words)) / len(words) if words else 0.0
