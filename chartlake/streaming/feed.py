@@ -20,7 +20,8 @@ The feed arrives as files of delivered rows. These streams run over it:
     Counts rows, drops and regions per one-hour tumbling window of arrival
     time from de-duplicated micro-batches.
 
-Every micro-batch writes only its own ``batch_id`` partition, and readers put
+Every micro-batch writes only its own ``batch_id`` partition, and current drops
+are split by chart day below it, so that a daily result reads no other days. Readers put
 the partitions together: the current drop of each chart list, the latest result
 of each day, the sum of all counts. A write cut off half way therefore damages
 nothing written before, and the replayed batch replaces exactly its own part.
@@ -138,14 +139,19 @@ def current_drop_updates(stream: DataFrame, keep: Callable[[DataFrame], DataFram
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store a micro-batch's rows as its own partition, replacing what an earlier try left there."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Store a micro-batch's rows as its own partition (split further ``by`` columns), replacing what an earlier try left there."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(f"{path}/batch_id={batch_id}")
+
+
+def _stored_updates(spark: SparkSession, table_path: str) -> DataFrame:
+    """The updates of all micro-batches; filters on ``chart_date`` and ``batch_id`` choose folders."""
+    return spark.read.schema(f"{_OUT_SCHEMA}, batch_id bigint").parquet(table_path)
 
 
 def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of each chart list's current drop, from all micro-batches stored at ``table_path``."""
-    return current_feed_rows(spark.read.parquet(table_path))
+    return current_feed_rows(_stored_updates(spark, table_path))
 
 
 Derivation = Callable[[SparkSession, str, DataFrame, int], None]
@@ -169,8 +175,8 @@ def track_current_drops(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         laid_out = batch.select(*CURRENT_COLUMNS).hint("rebalance", "chart_date").sortWithinPartitions("chart_date", "region")
-        _write_batch(laid_out, table_path, batch_id)
-        days = spark.read.parquet(f"{table_path}/batch_id={batch_id}").select("chart_date").distinct()
+        _write_batch(laid_out, table_path, batch_id, "chart_date")
+        days = _stored_updates(spark, table_path).where(F.col("batch_id") == batch_id).select("chart_date").distinct()
         for derive in derivations:
             derive(spark, table_path, days, batch_id)
 
@@ -193,8 +199,9 @@ def refresh_days(target_path: str, compute: Callable[[DataFrame], DataFrame], lo
 
     def derive(spark: SparkSession, table_path: str, days: DataFrame, batch_id: int) -> None:
         affected = spread(days, 0, lookback_days)
-        stored = spark.read.parquet(table_path).where(F.col("batch_id") <= batch_id)
-        needed = stored.join(spread(affected, -lookback_days, 0), "chart_date", "left_semi")
+        # Calendar days, so a short list; as a filter it keeps all other days' files closed.
+        near = [row.chart_date for row in spread(affected, -lookback_days, 0).collect()]
+        needed = _stored_updates(spark, table_path).where((F.col("batch_id") <= batch_id) & F.col("chart_date").isin(near))
         fresh = compute(current_feed_rows(needed)).join(affected, "chart_date", "left_semi")
         # A day without result rows is noted too, so that it replaces an earlier result.
         noted = affected.withColumn("is_note", F.lit(True))

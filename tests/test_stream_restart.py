@@ -1,5 +1,6 @@
 """Streams fed in several micro-batches, stopped part way and restarted from their checkpoint."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -7,6 +8,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from support import assert_same_multiset
 
 from chartlake.queries import streams as Q
@@ -88,8 +90,8 @@ def test_batch_cut_off_while_writing_is_replayed(spark, data_root, tmp_dir, monk
     table, ckpt, totals = f"{tmp_dir}/rows", f"{tmp_dir}/ckpt", f"{tmp_dir}/totals"
     write, stops = S._write_batch, []
 
-    def stop_once(df, path, batch_id):
-        write(df, path, batch_id)
+    def stop_once(df, path, batch_id, *by):
+        write(df, path, batch_id, *by)
         if batch_id == 1 and path not in stops:
             stops.append(path)
             shutil.rmtree(f"{path}/batch_id=1")
@@ -110,6 +112,29 @@ def test_batch_cut_off_while_writing_is_replayed(spark, data_root, tmp_dir, monk
     assert_same_multiset(got, Q.STREAMING_DAILY_REGION_STREAMS_SQL, data_dir)
 
 
+def test_daily_result_reads_only_the_days_it_needs(spark, tmp_dir):
+    """Files of an untouched day are overwritten with nonsense, so reading them would fail."""
+    table, counts = f"{tmp_dir}/rows", f"{tmp_dir}/counts"
+
+    def store(batch_id, *days):
+        rows = [(i, 10 * batch_id + i, "DE", "top200", day) for i, day in enumerate(days)]
+        frame = spark.createDataFrame(rows, "feed_id long, drop_id long, region string, chart string, day string")
+        missing = [f for f in spark.createDataFrame([], S._OUT_SCHEMA).schema if f.name not in (*frame.columns, "chart_date")]
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in missing if f.name != "received_at"]
+        received = F.timestamp_seconds(F.lit(batch_id)).alias("received_at")
+        S._write_batch(frame.select("*", F.to_date("day").alias("chart_date"), received, *nulls).drop("day"), table, batch_id, "chart_date")
+
+    store(0, "2021-01-01", "2021-01-02", "2021-01-03")
+    for file in glob.glob(f"{table}/batch_id=0/chart_date=2021-01-01/*.parquet"):
+        with open(file, "wb") as out:
+            out.write(b"nonsense")
+    store(1, "2021-01-03")
+    days = spark.sql("select date'2021-01-03' chart_date")
+    derive = S.refresh_days(counts, lambda rows: rows.groupBy("chart_date").agg(F.max("drop_id").alias("newest")), lookback_days=1)
+    derive(spark, table, days, 1)
+    assert [(str(r.chart_date), r.newest) for r in S.daily_results(spark, counts).collect()] == [("2021-01-03", 10)]
+
+
 def test_hourly_volume_across_batches_and_restart(spark, data_root, tmp_dir):
     data_dir = f"{data_root}/odd"
     parts = _split_feed(data_dir, 5)
