@@ -17,13 +17,14 @@ from chartlake.session import scratch_path, use_utc
 from chartlake.streaming import feed as S
 from chartlake.streaming import publication
 
-FEED_FILE = "chart_feed.parquet"
+# A glob, so that the table may be one file or a folder of files.
+FEED_TABLE = "chart_feed[.]parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     S.use_disk_state(spark)
-    return S.feed_stream(spark, data_dir, FEED_FILE)
+    return S.feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED_TABLE}")
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
