@@ -8,6 +8,7 @@ from chartlake.queries import streams as Q
 NAMES = [
     "feed_current_drops",
     "feed_stream_ingest",
+    "final_chart_publication",
 ]
 
 
