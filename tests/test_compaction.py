@@ -78,3 +78,14 @@ def test_a_table_changed_meanwhile_is_left_alone(spark, appended, monkeypatch):
     with pytest.raises(RuntimeError, match="nothing was replaced"):
         compact_days(spark, TABLE)
     assert spark.table(TABLE).count() == appended.count()
+
+
+def test_new_days_are_registered_in_one_statement(spark, monkeypatch):
+    ensure_database(spark, "compact")
+    days = spark.range(5).selectExpr("id AS streams", "'r' AS region", "date_add(DATE'2021-01-01', CAST(id AS int)) AS chart_date")
+    day_partitioned_table(days.where("streams = 0"), "`compact`.`growing`")
+    said, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **b: said.append(text) or run(self, text, *a, **b))
+    replace_day_partitions(days, "`compact`.`growing`")
+    assert sum(text.startswith("ALTER TABLE") for text in said) == 2  # the day it had, and the four new ones
+    assert normalize(spark_rows(spark.table("`compact`.`growing`"))) == normalize(spark_rows(days))
