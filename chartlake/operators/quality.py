@@ -90,10 +90,9 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
 def trend_consistency_check(rows: DataFrame) -> DataFrame:
     """Rows whose trend label disagrees with the track's best rank on the previous day.
 
-    Identical checked rows are counted first (repeats collapse map-side),
-    so one scan feeds everything. Per (region, chart, url), a window ranging
-    over the previous day number gives the previous day's best rank; flagged
-    rows are then repeated as often as they occurred.
+    Per (region, chart, url), a window ranging over the previous day number
+    gives the previous day's best rank: one shuffle and one sort, which can
+    spill, and no groups held in memory.
     """
     checked = rows.where(
         F.col("chart").isin(TOP200, VIRAL50)
@@ -102,25 +101,21 @@ def trend_consistency_check(rows: DataFrame) -> DataFrame:
         & F.col("url").isNotNull()
         & F.col("rank").isNotNull()
     ).select("chart_date", "region", "chart", "rank", "url", "trend")
-    counted = checked.groupBy("chart_date", "region", "chart", "rank", "url", "trend").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     previous_day = (
         Window.partitionBy("region", "chart", "url").orderBy(F.unix_date("chart_date")).rangeBetween(-1, -1)
     )
-    with_prev = counted.withColumn("prev_rank", F.min("rank").over(previous_day))
+    with_prev = checked.withColumn("prev_rank", F.min("rank").over(previous_day))
     expected = (
         F.when(F.col("prev_rank").isNull(), "NEW_ENTRY")
         .when(F.col("rank") < F.col("prev_rank"), "MOVE_UP")
         .when(F.col("rank") > F.col("prev_rank"), "MOVE_DOWN")
         .otherwise("SAME_POSITION")
     )
-    flagged = (
+    return (
         with_prev.withColumn("expected_trend", expected)
         .where(~F.col("trend").eqNullSafe(F.col("expected_trend")))
-        .select("chart_date", "region", "chart", "rank", "url", "trend", "expected_trend", "_n")
+        .select("chart_date", "region", "chart", "rank", "url", "trend", "expected_trend")
     )
-    return repeat_rows(flagged, "_n")
 
 
 def rank_streams_inversions(rows: DataFrame, chart: str = TOP200) -> DataFrame:

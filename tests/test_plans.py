@@ -3,6 +3,7 @@
 import pytest
 
 from chartlake.operators import reports as R
+from chartlake.operators.quality import trend_consistency_check as check_trends
 from chartlake.queries import history, quality, reports, stats
 from chartlake.sources.tables import chart_rows
 
@@ -54,3 +55,11 @@ def test_reports_read_only_the_columns_they_use(spark, data_root):
 def test_relational_queries_stay_in_the_jvm(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+ROWS = "chart_date date, region string, chart string, url string, rank bigint, trend string"
+
+
+def test_trend_check_shuffles_once_and_holds_no_groups(spark):
+    plan = _plan(check_trends(spark.createDataFrame([], ROWS)))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
