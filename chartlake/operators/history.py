@@ -239,16 +239,19 @@ def chart_points_ranking(rows: DataFrame, k: int = 20, chart: str = TOP200) -> D
     return ranked.select("year", "region", "artist", "points", "position")
 
 
-def _day_ranks(rows: DataFrame) -> DataFrame:
-    base = _not_null(_charts(rows, TOP200, VIRAL50), "chart_date", "region", "url", "rank")
-    return base.groupBy("region", "chart", "url", "chart_date").agg(F.min("rank").alias("day_rank"))
-
-
 def rank_change_distribution(rows: DataFrame) -> DataFrame:
-    """How often tracks moved by each number of places from one day to the next."""
+    """How often tracks moved by each number of places from one day to the next.
+
+    A track's rows are shuffled and sorted once, by day and rank, so the first of
+    a day holds its best rank and no groups are held in memory.
+    """
+    base = _not_null(_charts(rows, TOP200, VIRAL50), "chart_date", "region", "url", "rank")
+    base = base.select("region", "chart", "url", "chart_date", F.col("rank").alias("day_rank")).repartition("region", "chart", "url")
+    place = F.row_number().over(Window.partitionBy("region", "chart", "url", "chart_date").orderBy("day_rank"))
     w = Window.partitionBy("region", "chart", "url").orderBy("chart_date")
     moves = (
-        _day_ranks(rows)
+        base.withColumn("_place", place)
+        .where("_place = 1")
         .withColumn("_prev_day", F.lag("chart_date").over(w))
         .withColumn("_prev_rank", F.lag("day_rank").over(w))
         .where(F.col("_prev_day") == F.date_sub(F.col("chart_date"), 1))

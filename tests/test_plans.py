@@ -3,6 +3,7 @@
 import pytest
 
 from chartlake.operators import reports as R
+from chartlake.operators.history import rank_change_distribution as rank_changes
 from chartlake.operators.quality import trend_consistency_check as check_trends
 from chartlake.queries import history, quality, reports, stats
 from chartlake.sources.tables import chart_rows
@@ -63,3 +64,9 @@ ROWS = "chart_date date, region string, chart string, url string, rank bigint, t
 def test_trend_check_shuffles_once_and_holds_no_groups(spark):
     plan = _plan(check_trends(spark.createDataFrame([], ROWS)))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_rank_changes_shuffle_rows_once_and_hold_no_groups_of_days(spark):
+    plan = _plan(rank_changes(spark.createDataFrame([], ROWS)))
+    # The second shuffle and the two steps of counting are for the moves.
+    assert plan.count("Exchange") == 2 and plan.count("Aggregate") == 2
