@@ -5,6 +5,7 @@ import pytest
 from chartlake.operators import reports as R
 from chartlake.operators.history import rank_change_distribution as rank_changes
 from chartlake.operators.quality import trend_consistency_check as check_trends
+from chartlake.plans.jobs import _gathered_by_day
 from chartlake.queries import history, quality, reports, stats
 from chartlake.sources.tables import chart_rows
 
@@ -70,3 +71,8 @@ def test_rank_changes_shuffle_rows_once_and_hold_no_groups_of_days(spark):
     plan = _plan(rank_changes(spark.createDataFrame([], ROWS)))
     # The second shuffle and the two steps of counting are for the moves.
     assert plan.count("Exchange") == 2 and plan.count("Aggregate") == 2
+
+
+def test_rows_of_a_track_are_shuffled_side_by_side_when_loading(spark):
+    loaded = _gathered_by_day(spark.createDataFrame([], "date string, url string")).sortWithinPartitions("date")
+    assert _plan(loaded).count("Sort [") == 2
