@@ -60,7 +60,7 @@ def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rows of the fact table the feed removed or added, with their copies before and after, saved as a table."""
     facts = feed_upsert_job(spark, data_dir)
     name = qualified(DATABASE, "fact_changes")
-    overwrite_table_sink(change_log(chart_rows(spark, data_dir), facts, CHANGE_FIELDS), name)
+    overwrite_table_sink(change_log(chart_rows(spark, data_dir), facts, CHANGE_FIELDS, part="chart_date"), name)
     return spark.table(name)
 
 

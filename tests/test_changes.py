@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from support import assert_same_multiset, normalize, spark_rows
 
-from chartlake.operators.changes import change_log, undo_changes
+from chartlake.operators.changes import _differing_parts, change_log, undo_changes
 from chartlake.operators.sheet import chart_sheet
 from chartlake.queries import feed as Q
 from chartlake.sources.tables import chart_rows
@@ -27,6 +27,15 @@ def test_a_refresh_can_be_undone(spark, data_root):
     assert change_log(new, new, Q.CHANGE_FIELDS).isEmpty()
 
 
+def test_days_that_stay_are_left_out_of_the_shuffle(spark):
+    fields = ("day", "title", "artist")
+    old = spark.createDataFrame([("1", "a", None), ("2", "a", "b"), ("2", "a", "b"), (None, "a", "b"), ("3", "c", "c")], "day string, title string, artist string")
+    new = spark.createDataFrame([("1", None, "a"), ("2", "a", "b"), ("2", "a", "b"), (None, "a", "c"), ("4", "c", "c")], old.schema)
+    assert normalize(spark_rows(change_log(old, new, fields, part="day"))) == normalize(spark_rows(change_log(old, new, fields)))
+    kept = [df.select("day").distinct().collect() for df in _differing_parts(old, new, fields, "day")]
+    assert [{row.day for row in rows} for rows in kept] == [{"1", None, "3"}, {"1", None, "4"}]
+
+
 def test_sheet_of_a_track_that_leaves_and_returns(spark):
     day = dt.date(2021, 1, 1)
     rows = [(day + dt.timedelta(n), rank, title) for n, rank, title in [(0, 5, "b"), (0, 5, "a"), (0, 9, "A"), (1, 3, None), (1, 3, None), (4, 8, "a")]]
