@@ -20,6 +20,7 @@ def chart_sheet(facts: DataFrame) -> DataFrame:
     other charts are left out.
     """
     rows = facts.where(F.col("chart").isin(list(CHART_LENGTHS))).dropna(subset=[*_LIST, "rank"])
+    rows = rows.repartition("region", "chart", "url")  # one shuffle serves all steps below
     named = rows.groupBy(*_LIST, "rank").agg(F.min("title").alias("title"), F.min("artist").alias("artist"))
     best = named.groupBy(*_LIST).agg(F.min("rank").alias("rank"), F.min_by(F.struct("title", "artist"), "rank").alias("named"))
     track = Window.partitionBy("region", "chart", "url").orderBy("chart_date")

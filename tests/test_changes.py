@@ -36,6 +36,12 @@ def test_days_that_stay_are_left_out_of_the_shuffle(spark):
     assert [{row.day for row in rows} for rows in kept] == [{"1", None, "3"}, {"1", None, "4"}]
 
 
+def test_the_sheet_needs_one_shuffle(spark):
+    facts = spark.createDataFrame([], "chart_date date, rank long, title string, region string, chart string, url string, artist string")
+    plan = chart_sheet(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_sheet_of_a_track_that_leaves_and_returns(spark):
     day = dt.date(2021, 1, 1)
     rows = [(day + dt.timedelta(n), rank, title) for n, rank, title in [(0, 5, "b"), (0, 5, "a"), (0, 9, "A"), (1, 3, None), (1, 3, None), (4, 8, "a")]]
