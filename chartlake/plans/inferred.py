@@ -18,7 +18,7 @@ from chartlake.plans.jobs import read_staged, stage_rows
 from chartlake.schema import NULL_TOKENS
 from chartlake.session import use_utc, with_known_size
 from chartlake.sinks.writers import ensure_database, overwrite_table_sink, qualified
-from chartlake.sources.archives import BAD_DATE, BAD_INTEGER, value_problems, zipped_csv_scan
+from chartlake.sources.archives import BAD_DATE, BAD_INTEGER, structural_problem, value_problems, zipped_csv_scan
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
 AMBIGUOUS_DATE = "ambiguous_date"
@@ -36,7 +36,7 @@ def infer_date_formats(parsed: DataFrame, formats: Sequence[str] = DATE_FORMATS,
     text = missing_to_null("date", tokens)
     days = [parse_day_text(text, f) for f in formats]
     checks = dict(value_problems(tokens, formats))
-    checks = [F.max("status").alias("structural"), F.coalesce(F.bool_or(checks[BAD_INTEGER]), F.lit(False)).alias("bad_integer")]
+    checks = [structural_problem().alias("structural"), F.coalesce(F.bool_or(checks[BAD_INTEGER]), F.lit(False)).alias("bad_integer")]
     checks += [F.coalesce(F.bool_and(text.isNull() | day.isNotNull()), F.lit(True)).alias(f"fits_{i}") for i, day in enumerate(days)]
     pairs = list(combinations(range(len(formats)), 2))
     checks += [F.coalesce(F.bool_and(days[i].eqNullSafe(days[j])), F.lit(True)).alias(f"alike_{i}_{j}") for i, j in pairs]

@@ -5,8 +5,9 @@ from collections import Counter
 
 from test_golden import _zip
 
-from chartlake.plans.inferred import FORMATS_TABLE, ingest_inferred
+from chartlake.plans.inferred import FORMATS_TABLE, infer_date_formats, ingest_inferred
 from chartlake.schema import CHART_FIELDS
+from chartlake.sources.archives import zipped_csv_scan
 
 
 def export(folder, name, *dates, rank="1"):
@@ -43,3 +44,9 @@ def test_formats_are_inferred_and_ambiguous_exports_refused(spark, tmp_dir):
 def test_no_accepted_export_leaves_no_staged_row(spark, tmp_dir):
     export(f"{tmp_dir}/in", "either", "02/01/2017")
     assert ingest_inferred(spark, f"{tmp_dir}/in", f"{tmp_dir}/staged", "inferred").count() == 0
+
+
+def test_judging_an_export_sorts_no_rows(spark, tmp_dir):
+    export(f"{tmp_dir}/in", "iso", "2017-01-02")
+    found = infer_date_formats(zipped_csv_scan(spark, f"{tmp_dir}/in"))
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
