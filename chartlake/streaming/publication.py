@@ -76,7 +76,7 @@ def publish_closed_charts(stream: DataFrame, published: str, checkpoint: str, da
     in_time = _with_closing(stream, days).where(F.col("received_at") < F.col("closed_at"))
     final = in_time.groupBy(*TRIPLE).applyInPandasWithState(
         _collect, ", ".join(_FROM_PYTHON), "rows binary", "append", GroupStateTimeout.EventTimeTimeout
-    ).select(*_COLUMNS)
+    ).select(*_COLUMNS).repartition("chart_date")  # one file for each day that closes
     writer = final.writeStream.format("parquet").outputMode("append").partitionBy("chart_date")
     return _run(writer.option("checkpointLocation", checkpoint).option("path", published), trigger)
 

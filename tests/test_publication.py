@@ -36,3 +36,12 @@ def test_restarts_publish_each_chart_once_and_forget_it(spark, data_root, tmp_di
     assert progress[-1]["stateOperators"][0]["numRowsTotal"] == still_open
     publication.set_late_drops_aside(feed_stream(spark, f"{tmp_dir}/feed"), f"{tmp_dir}/late", f"{tmp_dir}/late-checkpoint")
     assert spark.read.parquet(f"{tmp_dir}/late").count() == feed.where(F.col("received_at") >= closing).count() > 0
+
+
+def test_closed_charts_of_a_day_make_one_file(spark, data_root, tmp_dir):
+    use_disk_state(spark)
+    stream = feed_stream(spark, f"{data_root}/sf0.01", "chart_feed.parquet")
+    publication.publish_closed_charts(stream, f"{tmp_dir}/published", f"{tmp_dir}/checkpoint")
+    published = spark.read.parquet(f"{tmp_dir}/published")
+    files = published.groupBy("chart_date").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert {row["files"] for row in files.collect()} == {1}
