@@ -12,7 +12,7 @@ from chartlake.operators.graph import connected_components
 from chartlake.plans.jobs import RejectedInputError, ingest_job, load_job
 from chartlake.schema import CHART_FIELDS
 from chartlake.sinks.writers import day_partitioned_table, ensure_database
-from chartlake.sources.archives import parse_archive_table, validate_parsed
+from chartlake.sources.archives import parse_archive_table, validate_parsed, zipped_csv_scan
 
 
 def test_integer_text_ends_with_its_last_digit(spark):
@@ -98,6 +98,15 @@ def test_export_formats_are_parameters(spark, tmp_dir):
     assert load_job(spark, f"{tmp_dir}/staged/*.csv", "formats", tokens=("",)).count() == 3
 
 
+def test_archives_are_counted_without_their_rows(spark, tmp_dir):
+    """Made-up archives: one with two rows, one whose header lacks a column."""
+    for name, header in (("a", CHART_FIELDS), ("b", CHART_FIELDS[1:])):
+        with open(f"{tmp_dir}/{name}.zip", "wb") as f:
+            f.write(_zip("\n".join([",".join(header), ",".join("1" * len(header)), ",".join("2" * len(header))]) + "\n"))
+    found = zipped_csv_scan(spark, tmp_dir, with_rows=False).orderBy("file_name").collect()
+    assert [(r.kind, r.status, r.data_rows) for r in found] == [("meta", None, 2), ("meta", "missing_column", 2)]
+
+
 def test_time_of_day_fails_the_load(spark, tmp_dir):
     for name, time in (("midnight", "00:00:00"), ("noon", "12:00:00")):
         spark.createDataFrame([("t", "1", f"2021-01-01 {time}", *"aurcx", "5")], list(CHART_FIELDS)).write.option("header", True).csv(f"{tmp_dir}/{name}")
